@@ -90,7 +90,7 @@ def participations_table(sides: DataFrame) -> DataFrame:
     return sides.select(
         "player_id", "battle_id", "deck_id", "trophies_before", "trophies_after", "is_winner",
         "battle_time", "side", "ingest_seq", "player_name", "arena", "game_mode", "rival_id",
-        "rival_deck_id", "battle_date",
+        "rival_deck_id", "crowns", "rival_crowns", "battle_date",
     )
 
 

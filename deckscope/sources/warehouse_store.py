@@ -40,7 +40,8 @@ SCHEMAS = {
     "participations": _schema(("player_id", S), ("battle_id", S), ("deck_id", L), ("trophies_before", I),
                               ("trophies_after", I), ("is_winner", B), ("battle_time", NTZ), ("side", I),
                               ("ingest_seq", L), ("player_name", S), ("arena", S), ("game_mode", S),
-                              ("rival_id", S), ("rival_deck_id", L), ("battle_date", D)),
+                              ("rival_id", S), ("rival_deck_id", L), ("crowns", L), ("rival_crowns", L),
+                              ("battle_date", D)),
     "rejects": _schema(("ingest_seq", L), ("batch_file", S), ("battle_id", S), ("reason", S)),
 }
 # The columns each table exposes to users; the rest are bookkeeping of the loader.
@@ -105,6 +106,8 @@ def read_warehouse(spark: SparkSession, target: str) -> Warehouse:
 # ---------------------------------------------------------------- cached loads
 
 _COMPLETE = "_COMPLETE"
+# Bumped whenever the stored layout changes, so older builds are not reused.
+_LAYOUT = "v2"
 _lock = threading.Lock()
 _known: dict[str, str] = {}
 
@@ -126,7 +129,7 @@ def loaded_warehouse(spark: SparkSession, raw_path: str, builder, fresh: bool =
     """
     with _lock:
         fp = input_fingerprint(spark, raw_path)
-        root = f"{shared_folder(spark)}/deckscope/warehouses/{fp}"
+        root = f"{shared_folder(spark)}/deckscope/warehouses/{_LAYOUT}-{fp}"
         if fp in _known and not fresh:
             return read_warehouse(spark, _known[fp])
         for build in [] if fresh else files.list_dirs(spark, root):
