@@ -75,6 +75,38 @@ def _card_too_long(side: Column) -> Column:
     )
 
 
+def _reason(t: Column, o: Column, battle: Column, time: Column, arena: Column, mode: Column) -> Column:
+    return (
+        F.when(t.getField("tag").isNull() | o.getField("tag").isNull(), F.lit(MISSING_SIDE))
+        .when(time.isNull(), F.lit(BAD_TIME))
+        .when(t.getField("crowns").isNull() | o.getField("crowns").isNull(), F.lit(NULL_CROWNS))
+        .when(_card_problem(t) | _card_problem(o), F.lit(NULL_CARD))
+        .when(
+            _longer(battle, MAX_BATTLE_ID)
+            | _longer(t.getField("tag"), MAX_TAG)
+            | _longer(o.getField("tag"), MAX_TAG)
+            | _longer(t.getField("name"), MAX_NICK)
+            | _longer(o.getField("name"), MAX_NICK)
+            | _longer(arena, MAX_ARENA)
+            | _longer(mode, MAX_MODE)
+            | _card_too_long(t)
+            | _card_too_long(o),
+            F.lit(TOO_LONG),
+        )
+    )
+
+
+def with_checks(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``battle_id`` and ``reason`` (null when the row can be loaded)
+    appended, all raw columns kept."""
+    t, o = _side("team"), _side("opponent")
+    time = parse_battle_time("battle_time")
+    bid = battle_id(F.col("battle_time"), t.getField("tag"), o.getField("tag"))
+    return raw.withColumn("_bid", bid).withColumn(
+        "_reason", _reason(t, o, F.col("_bid"), time, arena_name(raw), game_mode_name(raw))
+    )
+
+
 def checked_battles(raw: DataFrame) -> DataFrame:
     """Project raw rows to what loading needs and attach ``reason`` (null when valid).
 
@@ -95,25 +127,9 @@ def checked_battles(raw: DataFrame) -> DataFrame:
     df = df.withColumn(
         "battle_id", battle_id("battle_time_text", t.getField("tag"), o.getField("tag"))
     )
-    reason = (
-        F.when(t.getField("tag").isNull() | o.getField("tag").isNull(), F.lit(MISSING_SIDE))
-        .when(F.col("battle_time").isNull(), F.lit(BAD_TIME))
-        .when(t.getField("crowns").isNull() | o.getField("crowns").isNull(), F.lit(NULL_CROWNS))
-        .when(_card_problem(t) | _card_problem(o), F.lit(NULL_CARD))
-        .when(
-            _longer(F.col("battle_id"), MAX_BATTLE_ID)
-            | _longer(t.getField("tag"), MAX_TAG)
-            | _longer(o.getField("tag"), MAX_TAG)
-            | _longer(t.getField("name"), MAX_NICK)
-            | _longer(o.getField("name"), MAX_NICK)
-            | _longer(F.col("arena"), MAX_ARENA)
-            | _longer(F.col("game_mode"), MAX_MODE)
-            | _card_too_long(t)
-            | _card_too_long(o),
-            F.lit(TOO_LONG),
-        )
+    return df.withColumn(
+        "reason", _reason(t, o, F.col("battle_id"), F.col("battle_time"), F.col("arena"), F.col("game_mode"))
     )
-    return df.withColumn("reason", reason)
 
 
 def battle_rejects(checked: DataFrame) -> DataFrame:
