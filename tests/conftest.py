@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Collected timestamps are rendered in the process time zone; compare in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
