@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from deckscope.config import shared_folder
 from deckscope.operators.normalize import battle_sides, loaded_battles, warehouse_tables
 from deckscope.operators.validate import battle_rejects, checked_battles, valid_battles
-from deckscope.sources import files
 from deckscope.sources.raw_batches import read_raw_batches
 from deckscope.sources.warehouse_store import (
     TABLES,
@@ -35,24 +34,40 @@ def raw_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{RAW_TABLE}"
 
 
+SIDES = "_sides"
+
+
+def sides_path(target: str) -> str:
+    """Loaded battle sides of a warehouse, partitioned by battle_date: the state
+    that later merges of new batches compare against."""
+    return f"{target.rstrip('/')}/{SIDES}"
+
+
+def write_sides(sides: DataFrame, path: str, mode: str = "overwrite") -> None:
+    out = sides.hint("rebalance", "battle_date")
+    writer = out.write.mode(mode).partitionBy("battle_date")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def stage_sides(spark: SparkSession, raw: DataFrame, staging: str) -> DataFrame:
     """Validate, keep the earliest arrival per battle id, unpivot, and write the
-    sides to ``staging``; returns them read back (lineage cut)."""
+    sides to ``staging`` partitioned by day; returns them read back (lineage cut)."""
     sides = battle_sides(loaded_battles(valid_battles(checked_battles(raw))))
-    sides.write.mode("overwrite").parquet(staging)
+    write_sides(sides, staging)
     return spark.read.parquet(staging)
 
 
 def load_warehouse(spark: SparkSession, raw: DataFrame, target: str) -> Warehouse:
     """Load raw battles into a new warehouse at ``target`` (overwriting it).
 
-    Loading the same input again rewrites the same tables."""
+    Loading the same input again rewrites the same tables.  The loaded sides are
+    kept with the tables so that later batches can be merged exactly."""
     write_table(battle_rejects(checked_battles(raw)), target, "rejects")
-    staging = f"{target.rstrip('/')}/_staging_sides"
-    sides = stage_sides(spark, raw, staging)
+    sides = stage_sides(spark, raw, sides_path(target))
     for name, table in warehouse_tables(sides).items():
         write_table(table, target, name)
-    files.remove_own(spark, staging)
     return read_warehouse(spark, target)
 
 

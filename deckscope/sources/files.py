@@ -44,3 +44,8 @@ def file_signature(spark: SparkSession, paths: list[str]) -> list[tuple[str, int
         st = fs.getFileStatus(p)
         out.append((path, int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
