@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckscope.functions.arrays import sorted_pairs
-from deckscope.operators.stats import deck_outcomes
 
 
 def deck_card_arrays(deck_cards: DataFrame) -> DataFrame:
@@ -32,21 +31,46 @@ def deck_card_pairs(deck_cards: DataFrame) -> DataFrame:
     return deck_card_arrays(deck_cards).select("deck_id", F.inline(sorted_pairs(F.col("ids"))))
 
 
-def pair_outcomes(facts: DataFrame, deck_cards: DataFrame) -> DataFrame:
+def matchup_counts(facts: DataFrame) -> DataFrame:
+    """deck_id, rival_deck_id, side, games, wins: the one aggregation of the facts
+    that pair and single-card statistics are derived from."""
+    return facts.groupBy("deck_id", "rival_deck_id", "side").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).cast("long").alias("wins"),
+    )
+
+
+def deck_totals(matchups: DataFrame) -> DataFrame:
+    """deck_id, games, wins from matchup counts."""
+    return matchups.groupBy("deck_id").agg(
+        F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins")
+    )
+
+
+def single_outcomes(per_deck: DataFrame, arrays: DataFrame) -> DataFrame:
+    """card_id, uses, wins from per-deck totals and deck card arrays."""
+    return (
+        per_deck.join(arrays, "deck_id")
+        .select("games", "wins", F.explode("ids").alias("card_id"))
+        .groupBy("card_id")
+        .agg(F.sum("games").cast("long").alias("uses"), F.sum("wins").cast("long").alias("wins"))
+    )
+
+
+def pair_outcomes(facts: DataFrame, deck_cards: DataFrame, matchups: DataFrame | None = None,
+                  arrays: DataFrame | None = None) -> DataFrame:
     """card1_id, card2_id, games (distinct battles), wins (winning participations)."""
-    arrays = deck_card_arrays(deck_cards)
-    per_deck = deck_outcomes(facts)
+    matchups = matchup_counts(facts) if matchups is None else matchups
+    arrays = deck_card_arrays(deck_cards) if arrays is None else arrays
     holding = (
-        per_deck.join(arrays, "deck_id")
+        deck_totals(matchups).join(arrays, "deck_id")
         .select("games", "wins", F.inline(sorted_pairs(F.col("ids"))))
         .groupBy("card1_id", "card2_id")
         .agg(F.sum("games").alias("participations"), F.sum("wins").alias("wins"))
     )
     # Battles in which both decks hold the pair: once per battle, from the team side.
-    deck_pairs = (
-        facts.where(F.col("side") == 0)
-        .groupBy(F.col("deck_id").alias("a"), F.col("rival_deck_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("battles"))
+    deck_pairs = matchups.where(F.col("side") == 0).select(
+        F.col("deck_id").alias("a"), F.col("rival_deck_id").alias("b"), F.col("games").alias("battles")
     )
     a_ids = arrays.select(F.col("deck_id").alias("a"), F.col("ids").alias("a_ids"))
     b_ids = arrays.select(F.col("deck_id").alias("b"), F.col("ids").alias("b_ids"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deckscope.functions.ids import battle_id
 from deckscope.functions.times import parse_battle_time
-from deckscope.sources.raw_batches import arena_name, first_side, game_mode_name
+from deckscope.sources.raw_batches import arena_name, game_mode_name
 
 # Reject reasons, in the order the checks run.
 MISSING_SIDE = "missing_side"
@@ -33,26 +33,28 @@ MAX_RARITY = 20
 
 
 def _side(name: str) -> Column:
-    """The first player of a side, reduced to the fields the warehouse reads."""
-    s = first_side(name)
-    cards = s.getField("cards")
-    return F.when(
-        s.isNotNull(),
-        F.struct(
-            s.getField("tag").alias("tag"),
-            s.getField("name").alias("name"),
-            s.getField("starting_trophies").alias("starting_trophies"),
-            s.getField("trophy_change").alias("trophy_change"),
-            s.getField("crowns").alias("crowns"),
-            F.transform(
-                cards,
-                lambda c: F.struct(
-                    c.getField("id").alias("id"),
-                    c.getField("name").alias("name"),
-                    c.getField("rarity").alias("rarity"),
-                ),
-            ).alias("cards"),
-        ),
+    """The first player of a side, reduced to the fields the warehouse reads.
+
+    Fields are extracted from the array before indexing (``team.tag``, then the
+    first element) so that the Parquet scan reads only these nested fields."""
+
+    def first(field: str) -> Column:
+        return F.get(F.col(f"{name}.{field}"), 0)
+
+    return F.struct(
+        first("tag").alias("tag"),
+        first("name").alias("name"),
+        first("starting_trophies").alias("starting_trophies"),
+        first("trophy_change").alias("trophy_change"),
+        first("crowns").alias("crowns"),
+        F.transform(
+            first("cards"),
+            lambda c: F.struct(
+                c.getField("id").alias("id"),
+                c.getField("name").alias("name"),
+                c.getField("rarity").alias("rarity"),
+            ),
+        ).alias("cards"),
     )
 
 

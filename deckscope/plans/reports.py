@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from deckscope.config import APRIL_2026, H1_2026, Period
 from deckscope.functions.labels import arena_status, balance_status, relation
 from deckscope.functions.rates import half_away_units_of_halves, pct, rounded_units, units_to_double
-from deckscope.operators.pairs import deck_card_pairs, pair_outcomes
+from deckscope.operators.pairs import (
+    deck_card_arrays,
+    deck_card_pairs,
+    deck_totals,
+    matchup_counts,
+    pair_outcomes,
+    single_outcomes,
+)
 from deckscope.operators.stats import (
     card_outcomes,
     deck_card_lists,
@@ -122,9 +129,10 @@ def combo_losses(
 def card_usage_vs_winrate(wh: Warehouse, period: Period | None = APRIL_2026, min_uses: int = 10) -> DataFrame:
     """Per card with at least ``min_uses`` uses: usage share of all participations,
     win rate and a balance label on the rounded values."""
-    facts = period_facts(wh, period)
-    total = facts.agg(F.count(F.lit(1)).alias("all_games"))
-    cards = card_outcomes(deck_outcomes(facts), wh.deck_cards).where(F.col("uses") >= int(min_uses))
+    per_deck = deck_outcomes(period_facts(wh, period))
+    # The usage denominator comes from the same per-deck counts: one scan.
+    total = per_deck.agg(F.sum("games").cast("long").alias("all_games"))
+    cards = card_outcomes(per_deck, wh.deck_cards).where(F.col("uses") >= int(min_uses))
     usage_u = rounded_units("uses", "all_games")
     win_u = rounded_units("wins", "uses")
     out = (
@@ -185,8 +193,10 @@ def card_pair_relations(wh: Warehouse, period: Period | None = APRIL_2026, min_g
     """Every card pair with at least ``min_games`` battles: joint and single-card
     win rates, synergy bonus and relation label."""
     facts = period_facts(wh, period)
-    pairs = pair_outcomes(facts, wh.deck_cards).where(F.col("games") >= int(min_games))
-    singles = card_outcomes(deck_outcomes(facts), wh.deck_cards).select(
+    matchups = matchup_counts(facts)
+    arrays = deck_card_arrays(wh.deck_cards)
+    pairs = pair_outcomes(facts, wh.deck_cards, matchups, arrays).where(F.col("games") >= int(min_games))
+    singles = single_outcomes(deck_totals(matchups), arrays).select(
         "card_id", rounded_units("wins", "uses").alias("u")
     )
     c1 = singles.select(F.col("card_id").alias("card1_id"), F.col("u").alias("u1"))
