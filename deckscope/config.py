@@ -21,8 +21,11 @@ class Period:
         return cls(_dt.datetime.fromisoformat(start), _dt.datetime.fromisoformat(end))
 
     def contains(self, time_col: Column) -> Column:
-        """Predicate on a TIMESTAMP_NTZ column; null times drop out."""
-        return time_col.between(F.lit(self.start).cast("timestamp_ntz"), F.lit(self.end).cast("timestamp_ntz"))
+        """Predicate on a TIMESTAMP_NTZ column; null times drop out.  Bounds are
+        cast from text, so neither the session nor the process time zone applies."""
+        lo = F.lit(self.start.isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(self.end.isoformat(sep=" ")).cast("timestamp_ntz")
+        return time_col.between(lo, hi)
 
     def date_range(self, date_col: Column) -> Column:
         """Predicate on the calendar-date partition column that covers the period,

@@ -10,8 +10,10 @@ deduplication and the per-key first-seen aggregations shuffle.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +53,11 @@ def write_sides(sides: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.parquet(path)
 
 
-def stage_sides(spark: SparkSession, raw: DataFrame, staging: str) -> DataFrame:
+def stage_sides(spark: SparkSession, raw: DataFrame, staging: str, checked: DataFrame | None = None) -> DataFrame:
     """Validate, keep the earliest arrival per battle id, unpivot, and write the
     sides to ``staging`` partitioned by day; returns them read back (lineage cut)."""
-    sides = battle_sides(loaded_battles(valid_battles(checked_battles(raw))))
+    checked = checked_battles(raw) if checked is None else checked
+    sides = battle_sides(loaded_battles(valid_battles(checked)))
     write_sides(sides, staging)
     return spark.read.parquet(staging)
 
@@ -64,13 +67,32 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str) -> Warehous
 
     Loading the same input again rewrites the same tables.  The loaded sides are
     kept with the tables so that later batches can be merged exactly."""
-    write_table(battle_rejects(checked_battles(raw)), target, "rejects")
-    sides = stage_sides(spark, raw, sides_path(target))
-    for name, table in warehouse_tables(sides).items():
-        write_table(table, target, name)
+    # The validated projection feeds both the quarantine and the load: keep it
+    # (memory, spilling to disk) so the nested raw data is decoded once.
+    checked = checked_battles(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(battle_rejects(checked), target, "rejects")
+        sides = stage_sides(spark, raw, sides_path(target), checked)
+    finally:
+        checked.unpersist()
+    write_tables(warehouse_tables(sides), target)
     return read_warehouse(spark, target)
 
 
+PARENTS = ("players", "battles", "decks", "cards")
+CHILDREN = ("deck_cards", "participations")
+
+
+def write_tables(tables: dict, target: str, mode: str = "overwrite") -> None:
+    """Write the parent tables, then the child tables.  Tables of one tier are
+    independent, so their jobs are submitted together and share the cluster."""
+    for tier in (PARENTS, CHILDREN):
+        names = [n for n in tier if n in tables]
+        with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+            for f in [pool.submit(write_table, tables[n], target, n, mode) for n in names]:
+                f.result()
+
+
 def table_counts(wh: Warehouse, names=(*TABLES, "rejects")) -> DataFrame:
     """One row per table: table_name, row_count."""
     parts = [

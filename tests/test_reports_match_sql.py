@@ -41,3 +41,16 @@ def test_matches_sql(spark, folder, name, job, sql, ordered):
     d = data_dir(folder)
     cols, rows = duck(d, sql)
     same_rows(job(spark, d), cols, rows, ordered=ordered)
+
+
+def test_reports_ignore_the_session_time_zone(spark):
+    d = data_dir("sf0.01")
+    before = R.card_winrate_job(spark, d).collect()
+    days = R.player_daily_trophies_job(spark, d).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert R.card_winrate_job(spark, d).collect() == before
+        assert R.player_daily_trophies_job(spark, d).collect() == days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
