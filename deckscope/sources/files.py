@@ -49,3 +49,11 @@ def file_signature(spark: SparkSession, paths: list[str]) -> list[tuple[str, int
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """A folder holding no data files (only markers such as _SUCCESS, or nothing)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isFile():
+        return False
+    return all(s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))

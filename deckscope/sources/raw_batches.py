@@ -69,10 +69,22 @@ def read_raw_batches(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is read from the files so that batches holding only one of the
     flat and struct forms load unchanged; use :func:`arena_name` and friends to
-    read fields."""
+    read fields.  A folder with no batch files yet reads as no rows."""
+    from deckscope.sources import files
+
+    if files.is_empty_folder(spark, path):
+        return spark.createDataFrame([], RAW_BATTLE)
     return spark.read.parquet(path)
 
 
+def with_arrival_order(raw: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``row_index`` from the scan's file metadata: the order
+    batch files were written in when no ``ingest_seq`` was recorded (file names
+    sort as text, so part10 precedes part2)."""
+    return raw.select("*", F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.row_index").alias("row_index"))
+
+
 def _has(df: DataFrame, name: str) -> bool:
     return name in df.columns
 
