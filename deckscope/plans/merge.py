@@ -22,8 +22,11 @@ downstream aggregates can be maintained by signed deltas.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,13 +82,24 @@ def _read_sides(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
+def _together(*steps) -> list:
+    """Run independent Spark jobs concurrently; they share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeResult:
     """Merge one batch of raw battle rows into the warehouse at ``target``."""
     staging = f"{target.rstrip('/')}/_merge/{uuid.uuid4().hex}"
-    checked = checked_battles(raw)
-    _append_absent(spark, battle_rejects(checked), target, "rejects", ["ingest_seq"], f"{staging}/rejects_new")
-
-    incoming = _stage(spark, battle_sides(loaded_battles(valid_battles(checked))), f"{staging}/incoming")
+    checked = checked_battles(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, incoming = _together(
+            lambda: _append_absent(spark, battle_rejects(checked), target, "rejects", ["ingest_seq"],
+                                   f"{staging}/rejects_new"),
+            lambda: _stage(spark, battle_sides(loaded_battles(valid_battles(checked))), f"{staging}/incoming"),
+        )
+    finally:
+        checked.unpersist()
     # The days a batch touches: at most one row per calendar day.
     days = [r[0] for r in incoming.select("battle_date").distinct().collect()]
     if not days:
@@ -101,14 +115,18 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeRe
         f"{staging}/merged",
     )
     keys = ["battle_id", "ingest_seq"]
-    removed = _stage(spark, existing.join(merged.select(*keys).distinct(), keys, "left_anti"), f"{staging}/removed")
-    added = _stage(spark, merged.join(existing.select(*keys).distinct(), keys, "left_anti"), f"{staging}/added")
-
-    write_sides(merged, sides_path(target))
-    _overwrite_days(battles_table(merged), target, "battles")
-    _overwrite_days(participations_table(merged), target, "participations")
+    removed, added = _together(
+        lambda: _stage(spark, existing.join(merged.select(*keys).distinct(), keys, "left_anti"), f"{staging}/removed"),
+        lambda: _stage(spark, merged.join(existing.select(*keys).distinct(), keys, "left_anti"), f"{staging}/added"),
+    )
+    replaced = removed.limit(1).count() > 0
 
-    if removed.limit(1).count() > 0:
+    _together(
+        lambda: write_sides(merged, sides_path(target)),
+        lambda: _overwrite_days(battles_table(merged), target, "battles"),
+        lambda: _overwrite_days(participations_table(merged), target, "participations"),
+    )
+    if replaced:
         _rebuild_dimensions(spark, target, staging)
     else:
         _merge_dimensions(spark, added, target, staging)
@@ -116,30 +134,37 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeRe
 
 
 def _merge_dimensions(spark: SparkSession, added: DataFrame, target: str, staging: str) -> None:
-    old_players = read_table(spark, target, "players").select(
-        "player_id", "nick", F.col("first_seq").alias("ingest_seq"), F.col("first_side").alias("side")
-    )
-    players = players_table(old_players.unionByName(player_candidates(added)))
-    write_table(_stage(spark, players, f"{staging}/players"), target, "players")
+    def players() -> None:
+        old = read_table(spark, target, "players").select(
+            "player_id", "nick", F.col("first_seq").alias("ingest_seq"), F.col("first_side").alias("side")
+        )
+        merged = players_table(old.unionByName(player_candidates(added)))
+        write_table(_stage(spark, merged, f"{staging}/players"), target, "players")
+
+    def cards() -> None:
+        old = read_table(spark, target, "cards").select(
+            "card_id", "name", "rarity", F.col("first_seq").alias("ingest_seq"),
+            F.col("first_side").alias("side"), F.col("first_pos").alias("pos"),
+        )
+        merged = cards_table(old.unionByName(card_candidates(added)))
+        write_table(_stage(spark, merged, f"{staging}/cards"), target, "cards")
+
+    def decks() -> None:
+        rows = _stage(spark, deck_rows(added), f"{staging}/deck_rows")
+        _append_absent(spark, decks_table(rows), target, "decks", ["deck_hash"], f"{staging}/decks_new")
+        _append_absent(spark, deck_cards_table(rows), target, "deck_cards", ["deck_id", "card_id"],
+                       f"{staging}/deck_cards_new")
+
+    _together(players, cards, decks)
 
-    old_cards = read_table(spark, target, "cards").select(
-        "card_id", "name", "rarity", F.col("first_seq").alias("ingest_seq"),
-        F.col("first_side").alias("side"), F.col("first_pos").alias("pos"),
-    )
-    cards = cards_table(old_cards.unionByName(card_candidates(added)))
-    write_table(_stage(spark, cards, f"{staging}/cards"), target, "cards")
 
-    decks = _stage(spark, deck_rows(added), f"{staging}/deck_rows")
-    _append_absent(spark, decks_table(decks), target, "decks", ["deck_hash"], f"{staging}/decks_new")
-    _append_absent(spark, deck_cards_table(decks), target, "deck_cards", ["deck_id", "card_id"],
-                   f"{staging}/deck_cards_new")
+def _rebuild_dimensions(spark: SparkSession, target: str, staging: str) -> None:
+    tables = warehouse_tables(spark.read.parquet(sides_path(target)))
 
+    def rebuild(name: str):
+        return lambda: write_table(_stage(spark, tables[name], f"{staging}/{name}"), target, name)
 
-def _rebuild_dimensions(spark: SparkSession, target: str, staging: str) -> None:
-    sides = spark.read.parquet(sides_path(target))
-    tables = warehouse_tables(sides)
-    for name in ("players", "decks", "cards", "deck_cards"):
-        write_table(_stage(spark, tables[name], f"{staging}/{name}"), target, name)
+    _together(*[rebuild(n) for n in ("players", "decks", "cards", "deck_cards")])
 
 
 def merge_in_batches(spark: SparkSession, raw: DataFrame, target: str, batch_files) -> None:
