@@ -29,7 +29,7 @@ def deck_hash(card_ids) -> Column:
     """Lowercase hex SHA-256 of the card ids written as decimal text, sorted as
     strings (binary order), repeats kept, joined by ','.  Card order in the list
     does not matter; an empty list hashes the empty string."""
-    as_text = F.transform(_col(card_ids), lambda x: x.cast("string"))
+    as_text = _col(card_ids).cast("array<string>")
     return F.sha2(F.array_join(F.array_sort(as_text), ","), 256)
 
 

@@ -60,7 +60,7 @@ def battle_sides(loaded: DataFrame) -> DataFrame:
     sides non-winners."""
     with_decks = loaded
     for side in ("team", "opponent"):
-        ids = F.transform(F.col(side).getField("cards"), lambda c: c.getField("id").cast("int"))
+        ids = F.col(side).getField("cards").getField("id").cast("array<int>")
         with_decks = with_decks.withColumn(f"{side}_ids", ids).withColumn(f"{side}_hash", deck_hash(F.col(f"{side}_ids")))
     sides = with_decks.select(
         "battle_id", "ingest_seq", "battle_time", "arena", "game_mode",

@@ -47,14 +47,16 @@ def _side(name: str) -> Column:
         first("starting_trophies").alias("starting_trophies"),
         first("trophy_change").alias("trophy_change"),
         first("crowns").alias("crowns"),
-        F.transform(
-            first("cards"),
-            lambda c: F.struct(
-                c.getField("id").alias("id"),
-                c.getField("name").alias("name"),
-                c.getField("rarity").alias("rarity"),
-            ),
-        ).alias("cards"),
+        _card_fields(first("cards")).alias("cards"),
+    )
+
+
+def _card_fields(cards: Column) -> Column:
+    """A card list reduced to id, name and rarity.  Zipping the extracted field
+    arrays runs as generated code, unlike a per-element lambda."""
+    return F.arrays_zip(
+        cards.getField("id").alias("id"), cards.getField("name").alias("name"),
+        cards.getField("rarity").alias("rarity"),
     )
 
 
