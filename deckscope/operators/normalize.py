@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckscope.functions.ids import deck_hash, deck_id_from_hash
-from deckscope.operators.dedup import first_arrival
+from deckscope.operators.dedup import earliest_row
 
 TEAM = 0
 OPPONENT = 1
@@ -33,7 +33,7 @@ OPPONENT = 1
 
 def loaded_battles(valid: DataFrame) -> DataFrame:
     """Earliest arrival of every valid battle id."""
-    return first_arrival(valid, "battle_id", "ingest_seq")
+    return earliest_row(valid, "battle_id", "ingest_seq")
 
 
 def _side_struct(own: str, rival: str, side: int):

@@ -13,7 +13,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +66,10 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str) -> Warehous
 
     Loading the same input again rewrites the same tables.  The loaded sides are
     kept with the tables so that later batches can be merged exactly."""
-    # The validated projection feeds both the quarantine and the load: keep it
-    # (memory, spilling to disk) so the nested raw data is decoded once.
-    checked = checked_battles(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(battle_rejects(checked), target, "rejects")
-        sides = stage_sides(spark, raw, sides_path(target), checked)
-    finally:
-        checked.unpersist()
+    # The quarantine and the load each stream the raw batches once.  Caching the
+    # validated rows instead would hold wide nested batches in executor memory.
+    write_table(battle_rejects(checked_battles(raw)), target, "rejects")
+    sides = stage_sides(spark, raw, sides_path(target))
     write_tables(warehouse_tables(sides), target)
     return read_warehouse(spark, target)
 
