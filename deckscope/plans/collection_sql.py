@@ -87,3 +87,8 @@ CAP_BATTLES_BY_PLAYER_SQL = _LOGS + """
 , c AS (SELECT *, sum(new_ids) OVER (ORDER BY fetched_at, key, page ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM w)
 SELECT key, fetched_at, page, CAST(new_ids AS BIGINT) AS new_ids, CAST(cum AS BIGINT) AS cumulative_ids
 FROM c WHERE cum - new_ids < 1000000"""
+
+FAILED_CLAN_ROSTERS_SQL = _ITEMS + _TOP + """
+SELECT DISTINCT replace(clan_tag, '#', '') AS clan FROM top WHERE clan_tag IS NOT NULL
+  AND replace(clan_tag, '#', '') NOT IN (
+    SELECT replace(key, '#', '') FROM api_pages WHERE status = 200 AND kind = 'clan_members')"""

@@ -122,6 +122,10 @@ def battle_outcome_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return battle_outcome_model(warehouse_for(spark, data_dir))
 
 
+def battle_outcome_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return held_out_quality(battle_outcome_model(warehouse_for(spark, data_dir)))
+
+
 def deck_archetype_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deck_archetype_clusters(warehouse_for(spark, data_dir))
 

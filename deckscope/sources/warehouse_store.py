@@ -130,7 +130,7 @@ def loaded_warehouse(spark: SparkSession, raw_path: str, builder, fresh: bool =
     with _lock:
         fp = input_fingerprint(spark, raw_path)
         root = f"{shared_folder(spark)}/deckscope/warehouses/{_LAYOUT}-{fp}"
-        if fp in _known and not fresh:
+        if fp in _known and not fresh and files.exists(spark, f"{_known[fp]}/{_COMPLETE}"):
             return read_warehouse(spark, _known[fp])
         for build in [] if fresh else files.list_dirs(spark, root):
             if files.exists(spark, f"{build}/{_COMPLETE}"):
