@@ -45,7 +45,7 @@ from deckscope.operators.normalize import (
     warehouse_tables,
 )
 from deckscope.operators.validate import battle_rejects, checked_battles, valid_battles
-from deckscope.plans.warehouse import sides_path, write_sides
+from deckscope.plans.warehouse import sides_path, write_sides, write_tables
 from deckscope.sources import files
 from deckscope.sources.warehouse_store import PARTITION_COLUMN, SCHEMAS, read_table, table_path, write_table
 
@@ -96,10 +96,15 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeRe
                                f"{staging}/rejects_new"),
         lambda: _stage(spark, battle_sides(loaded_battles(valid_battles(checked))), f"{staging}/incoming"),
     )
+    empty = spark.createDataFrame([], incoming.schema)
+    if not files.exists(spark, sides_path(target)):
+        # First batch of a new warehouse: the incoming sides are the merged state.
+        write_sides(incoming, sides_path(target))
+        write_tables(warehouse_tables(incoming), target)
+        return MergeResult(added=incoming, removed=empty)
     # The days a batch touches: at most one row per calendar day.
     days = [r[0] for r in incoming.select("battle_date").distinct().collect()]
     if not days:
-        empty = spark.createDataFrame([], incoming.schema)
         return MergeResult(added=empty, removed=empty)
 
     existing = _read_sides(spark, target, incoming).where(F.col("battle_date").isin(days))
