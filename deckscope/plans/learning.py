@@ -2,8 +2,10 @@
 archetype clusters and card embeddings.
 
 Features are built with DataFrame expressions and Spark ML transformers, and
-models train on the executors; the held-out split is a seeded hash of the
-battle id, so it is reproducible and needs no shuffle.
+models train on the executors.  Outcome predictions are cross-fitted: battles
+are assigned to folds by a seeded hash of the battle id (reproducible, no
+shuffle), and each fold is scored by a model trained on the others, so every
+battle gets a held-out score.
 """
 
 from __future__ import annotations
@@ -21,50 +23,60 @@ from deckscope.operators.pairs import deck_card_arrays
 from deckscope.plans.warehouse import warehouse_for
 from deckscope.sources.warehouse_store import Warehouse
 
-HOLDOUT_PERCENT = 20
+# Cross-fitting folds of the outcome model.
+FOLDS = 3
 SEED = 7
 
 
-def outcome_examples(wh: Warehouse) -> DataFrame:
+def outcome_examples(wh: Warehouse, folds: int = FOLDS) -> DataFrame:
     """One example per decided battle from the team's point of view: both decks'
-    cards as tokens, starting trophies and whether the team won."""
+    cards, starting trophies, whether the team won, and a fold number from a
+    seeded hash of the battle id."""
     arrays = deck_card_arrays(wh.deck_cards)
-    own = arrays.select("deck_id", F.col("ids").alias("own_ids"))
-    rival = arrays.select(F.col("deck_id").alias("rival_deck_id"), F.col("ids").alias("rival_ids"))
+    own = arrays.select("deck_id", F.col("ids").cast("array<string>").alias("own_cards"))
+    rival = arrays.select(F.col("deck_id").alias("rival_deck_id"), F.col("ids").cast("array<string>").alias("rival_cards"))
     team = wh.participations.where((F.col("side") == 0) & (F.col("crowns") != F.col("rival_crowns")))
     rival_trophies = wh.participations.where(F.col("side") == 1).select(
         "battle_id", F.col("trophies_before").alias("rival_trophies"))
     ex = team.join(own, "deck_id", "left").join(rival, "rival_deck_id", "left").join(rival_trophies, "battle_id", "left")
-    empty = F.array().cast("array<int>")
+    empty = F.array().cast("array<string>")
     return ex.select(
         "battle_id",
-        F.concat(
-            F.transform(F.coalesce("own_ids", empty), lambda c: F.concat(F.lit("own_"), c.cast("string"))),
-            F.transform(F.coalesce("rival_ids", empty), lambda c: F.concat(F.lit("rival_"), c.cast("string"))),
-        ).alias("tokens"),
-        F.coalesce(F.col("trophies_before").cast("double"), F.lit(0.0)).alias("trophies"),
-        F.coalesce(F.col("rival_trophies").cast("double"), F.lit(0.0)).alias("rival_trophies"),
+        F.coalesce("own_cards", empty).alias("own_cards"),
+        F.coalesce("rival_cards", empty).alias("rival_cards"),
+        ((F.coalesce(F.col("trophies_before"), F.lit(0)) - F.coalesce(F.col("rival_trophies"), F.lit(0)))
+         .cast("double") / 1000.0).alias("trophy_diff"),
         (F.col("trophies_before").isNull() | F.col("rival_trophies").isNull()).cast("double").alias("no_trophies"),
         F.col("is_winner").cast("double").alias("label"),
-        (F.pmod(F.xxhash64(F.lit(SEED), "battle_id"), F.lit(100)) < HOLDOUT_PERCENT).alias("held_out"),
+        F.pmod(F.xxhash64(F.lit(SEED), "battle_id"), F.lit(int(folds))).cast("int").alias("fold"),
     )
 
 
-def battle_outcome_model(wh: Warehouse, max_iter: int = 50) -> DataFrame:
-    """Train on 80% of decided battles and score the held-out 20%: battle_id,
-    label (team won), probability of a team win, prediction."""
-    ex = outcome_examples(wh).withColumn("trophy_diff", (F.col("trophies") - F.col("rival_trophies")) / 1000.0)
-    pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="cards", binary=True),
-        VectorAssembler(inputCols=["cards", "trophy_diff", "no_trophies"], outputCol="features"),
+def _outcome_pipeline(max_iter: int) -> Pipeline:
+    return Pipeline(stages=[
+        CountVectorizer(inputCol="own_cards", outputCol="own", binary=True),
+        CountVectorizer(inputCol="rival_cards", outputCol="rival", binary=True),
+        VectorAssembler(inputCols=["own", "rival", "trophy_diff", "no_trophies"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
     ])
-    model = pipeline.fit(ex.where(~F.col("held_out")))
-    scored = model.transform(ex.where(F.col("held_out")))
-    return scored.select(
+
+
+def battle_outcome_model(wh: Warehouse, folds: int = FOLDS, max_iter: int = 50) -> DataFrame:
+    """Score every decided battle with a model that never saw it (cross-fitting:
+    each fold is scored by a model trained on the other folds).  Columns:
+    battle_id, label (team won), win_probability, prediction, fold."""
+    ex = outcome_examples(wh, folds)
+    scored = []
+    for k in range(int(folds)):
+        model = _outcome_pipeline(max_iter).fit(ex.where(F.col("fold") != k))
+        scored.append(model.transform(ex.where(F.col("fold") == k)))
+    out = scored[0]
+    for part in scored[1:]:
+        out = out.unionByName(part)
+    return out.select(
         "battle_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("win_probability"),
-        F.col("prediction").cast("int").alias("prediction"),
+        F.col("prediction").cast("int").alias("prediction"), "fold",
     )
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from deckscope.functions.ids import battle_id
 from deckscope.plans.collection import logged_battles
-from deckscope.sources.raw_batches import first_side
 
 ID_COLUMNS = ["battle_id", "battle_time_text", "team_tag", "opponent_tag"]
 
 
 def distinct_raw_battles(raw_stream: DataFrame) -> DataFrame:
     """Each raw battle id once: battle_id, battle_time_text, team_tag, opponent_tag."""
-    t, o = first_side("team").getField("tag"), first_side("opponent").getField("tag")
+    # Extract tags before indexing so the scan reads only the tags of each side.
+    t, o = F.get(F.col("team.tag"), 0), F.get(F.col("opponent.tag"), 0)
     ids = raw_stream.select(
         battle_id(F.col("battle_time"), t, o).alias("battle_id"),
         F.col("battle_time").alias("battle_time_text"), t.alias("team_tag"), o.alias("opponent_tag"),

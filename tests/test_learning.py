@@ -15,8 +15,8 @@ def test_outcome_model_beats_the_majority_guess(spark):
     baseline = max(majority, 1 - majority)
     assert q["auc"] > 0.52
     assert q["accuracy"] >= baseline - 0.02
-    held = L.outcome_examples(wh).where("held_out").count()
-    assert scored.count() == held
+    # Every decided battle is scored once, by a model trained without it.
+    assert scored.count() == L.outcome_examples(wh).count() == scored.select("battle_id").distinct().count()
 
 
 def test_every_played_deck_gets_one_cluster(spark):

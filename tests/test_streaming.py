@@ -5,6 +5,7 @@ import os
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +30,7 @@ def _split_raw(folder: str, groups: int = 6):
     for i in range(groups):
         part = names[i::groups]
         path = os.path.join(out, f"part{i:02d}.parquet")
-        pq.write_table(table.filter(pc.is_in(table.column("batch_file"), value_set=__import__("pyarrow").array(part))), path)
+        pq.write_table(table.filter(pc.is_in(table.column("batch_file"), value_set=pa.array(part))), path)
         os.utime(path, (time.time() + i, time.time() + i))
         paths.append(path)
     return out, paths
