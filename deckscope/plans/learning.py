@@ -114,17 +114,21 @@ def card_embeddings(wh: Warehouse, size: int = 16, seed: int = SEED, partitions:
 
 
 def similar_cards(embeddings: DataFrame, card_id: int, k: int = 5) -> DataFrame:
-    """The ``k`` cards with the highest cosine similarity to one card."""
-    target = embeddings.where(F.col("card_id") == int(card_id)).select(F.col("embedding").alias("t"))
-    dot = F.aggregate(F.zip_with("embedding", "t", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-
-    def norm(c):
-        return F.sqrt(F.aggregate(F.transform(c, lambda a: a * a), F.lit(0.0), lambda acc, x: acc + x))
-
+    """The ``k`` cards with the highest cosine similarity to one card.
+
+    Vectors are exploded into (card, component) rows and joined to the target's
+    components on the component index, so the dot products are a grouped sum."""
+    parts = embeddings.select("card_id", "name", F.posexplode("embedding").alias("i", "v"))
+    target = parts.where(F.col("card_id") == int(card_id)).select("i", F.col("v").alias("t"))
+    sums = (
+        parts.where(F.col("card_id") != int(card_id))
+        .join(target, "i")
+        .groupBy("card_id", "name")
+        .agg(F.sum(F.col("v") * F.col("t")).alias("dot"), F.sum(F.col("v") * F.col("v")).alias("vv"),
+             F.sum(F.col("t") * F.col("t")).alias("tt"))
+    )
     return (
-        embeddings.where(F.col("card_id") != int(card_id))
-        .crossJoin(F.broadcast(target))
-        .select("card_id", "name", (dot / (norm(F.col("embedding")) * norm(F.col("t")))).alias("similarity"))
+        sums.select("card_id", "name", (F.col("dot") / F.sqrt(F.col("vv") * F.col("tt"))).alias("similarity"))
         .orderBy(F.col("similarity").desc(), "card_id")
         .limit(int(k))
     )

@@ -5,9 +5,9 @@ DataFrame; ``*_job(spark, data_dir)`` runs it with the standard parameters on
 the warehouse loaded from ``data_dir``.  Rates are exact and rounded half away
 from zero (see :mod:`deckscope.functions.rates`).
 
-Joins to the dimension tables (``cards``, one-row totals) are left to adaptive
-execution, which broadcasts them when their measured size is small; only
-one-row aggregates are broadcast explicitly.
+Joins to the dimension tables (``cards``) are left to adaptive execution, which
+broadcasts them when their measured size is small.  One-row values (a total,
+the reported card's name) are scalar subqueries: computed once, no join.
 """
 
 from __future__ import annotations
@@ -90,13 +90,14 @@ def card_winrate(wh: Warehouse, card_id: int = REPORT_CARD, period: Period | Non
 def named_card_winrate(wh: Warehouse, card_id: int = REPORT_CARD, period: Period | None = APRIL_2026) -> DataFrame:
     """card_winrate grouped by the card's name: one row when anything matches, else none."""
     facts = period_facts(wh, period).join(decks_with_card(wh.deck_cards, card_id), "deck_id", "left_semi")
-    card = wh.cards.where(F.col("card_id") == int(card_id)).select("name")
-    agg = facts.crossJoin(F.broadcast(card)).groupBy("name").agg(
+    # The card's name: a scalar subquery over its single row (card_id is the key).
+    name = wh.cards.where(F.col("card_id") == int(card_id)).select("name").scalar()
+    agg = facts.agg(
         F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).cast("long").alias("wins"),
         F.sum(F.when(~F.col("is_winner"), 1).otherwise(0)).cast("long").alias("losses"),
         F.count(F.lit(1)).alias("total"),
-    )
-    return agg.select("name", "wins", "losses", "total", pct("wins", "total").alias("win_pct"))
+    ).where(F.col("total") > 0)
+    return agg.select(name.alias("name"), "wins", "losses", "total", pct("wins", "total").alias("win_pct"))
 
 
 def top_decks(wh: Warehouse, min_pct: float = 55, period: Period | None = APRIL_2026) -> DataFrame:
@@ -130,14 +131,13 @@ def card_usage_vs_winrate(wh: Warehouse, period: Period | None = APRIL_2026, min
     """Per card with at least ``min_uses`` uses: usage share of all participations,
     win rate and a balance label on the rounded values."""
     per_deck = deck_outcomes(period_facts(wh, period))
-    # The usage denominator comes from the same per-deck counts: one scan.
-    total = per_deck.agg(F.sum("games").cast("long").alias("all_games"))
+    # The usage denominator: a scalar subquery over the same per-deck counts.
+    total = per_deck.agg(F.sum("games").cast("long").alias("all_games")).scalar()
     cards = card_outcomes(per_deck, wh.deck_cards).where(F.col("uses") >= int(min_uses))
-    usage_u = rounded_units("uses", "all_games")
+    usage_u = rounded_units("uses", total)
     win_u = rounded_units("wins", "uses")
     out = (
-        cards.crossJoin(F.broadcast(total))
-        .join(wh.cards.select("card_id", "name", "rarity"), "card_id")
+        cards.join(wh.cards.select("card_id", "name", "rarity"), "card_id")
         .select("name", "rarity", "uses", usage_u.alias("usage_u"), win_u.alias("win_u"))
         .select(
             "name", "rarity", "uses",
@@ -174,12 +174,13 @@ def card_winrate_by_arena(
         )
         .where(F.col("games") >= int(min_games))
     )
-    card = wh.cards.where(F.col("card_id") == int(card_id)).select(F.col("name").alias("card"), "rarity")
+    # The card's name and rarity as scalar subqueries; an unknown card gives no rows.
+    card = wh.cards.where(F.col("card_id") == int(card_id))
     win_u = rounded_units("wins", "games")
     return (
-        per_arena.crossJoin(F.broadcast(card))
+        per_arena.where(card.exists())
         .select(
-            "card", "rarity", "arena",
+            card.select("name").scalar().alias("card"), card.select("rarity").scalar().alias("rarity"), "arena",
             _rounded_mean("trophy_sum", "trophy_n").alias("avg_trophies"),
             "games", "wins",
             units_to_double(win_u).alias("win_pct"),

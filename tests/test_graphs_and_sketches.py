@@ -111,3 +111,23 @@ def test_top_pairs_are_the_heaviest(spark):
     for r in top:
         assert r["count_estimate"] == exact[(r["card1_id"], r["card2_id"])]
         assert exact[(r["card1_id"], r["card2_id"])] >= fiftieth
+
+
+def test_large_decks_are_linked_exactly(spark):
+    # Made-up decks: two with more cards than the subset listing allows.
+    decks = {
+        1: list(range(1, 9)),
+        2: list(range(3, 11)),
+        3: list(range(100, 115)),
+        4: [100, 101, 102, 103, 104, 105, 200, 201],
+        5: list(range(300, 316)),
+        6: [300, 301, 302, 303, 304, 400, 401, 402],
+        7: [1, 2, 3, 4, 5, 500, 501, 502],
+    }
+    rows = [(d, c) for d, cs in decks.items() for c in cs]
+    dc = spark.createDataFrame(rows, "deck_id long, card_id int")
+    got = {(r["u"], r["v"]) for r in G.deck_similarity_edges(dc).collect()}
+    ids = sorted(decks)
+    want = [(a, b) for i, a in enumerate(ids) for b in ids[i + 1:] if len(set(decks[a]) & set(decks[b])) >= 6]
+    assert _components(ids, want) == _components(ids, list(got))
+    assert (3, 4) in got or (4, 3) in got

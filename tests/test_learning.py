@@ -36,3 +36,17 @@ def test_embeddings_cover_played_cards(spark):
     assert all(len(r["embedding"]) == 16 for r in rows)
     near = L.similar_cards(emb, rows[0]["card_id"], k=3).collect()
     assert len(near) == 3 and near[0]["similarity"] >= near[-1]["similarity"]
+
+
+def test_similar_cards_match_cosine_by_hand(spark):
+    import numpy as np
+
+    wh = warehouse_for(spark, data_dir("sf0.01"))
+    emb = L.card_embeddings(wh)
+    vecs = {r["card_id"]: np.array(r["embedding"]) for r in emb.collect()}
+    target = sorted(vecs)[0]
+    cos = {c: float(v @ vecs[target] / (np.linalg.norm(v) * np.linalg.norm(vecs[target])))
+           for c, v in vecs.items() if c != target}
+    want = sorted(cos, key=lambda c: (-cos[c], c))[:5]
+    got = L.similar_cards(emb, target, k=5).collect()
+    assert [r["card_id"] for r in got] == want
