@@ -4,19 +4,23 @@ A merged warehouse equals one load of all batches merged so far, in whatever
 order and however often they arrive: for every battle id the earliest arrival
 (smallest ``ingest_seq``) wins, even when it comes after a later copy, and
 first-seen nicknames and card names follow arrival order.  This is the MERGE
-that Parquet lacks, written with DataFrame operations:
-
-* loaded sides, ``battles`` and ``participations`` are partitioned by day; a
-  batch rewrites only the days it touches (dynamic partition overwrite), after
-  choosing the earliest copy of each battle among old and new rows;
-* ``players`` and ``cards`` keep their first-seen order key, so merging is a
-  min-by over old rows and new candidates;
+that Parquet lacks, written with DataFrame operations and kept append-first:
+
+* each incoming battle id is classified against the stored ``battle_id`` and
+  ``ingest_seq`` columns of the days it falls on (a narrow, pruned read):
+  new ids are *appended* to the loaded sides, ``battles`` and
+  ``participations``; ids already stored with an earlier or equal arrival are
+  dropped; only an id whose stored copy arrived later forces its day to be
+  rewritten (dynamic partition overwrite of that day alone);
+* ``players`` and ``cards`` keep their first-seen order key: new keys are
+  appended, and the table is rewritten (a min-by over old rows and new
+  candidates) only when a candidate is earlier than a stored first sighting;
 * ``decks``, ``deck_cards`` and ``rejects`` are content-keyed: insert-if-absent.
 
-When an earlier copy replaces a stored battle whose content differs, the
-dimension tables are rebuilt from the loaded sides, so nothing from the
-replaced copy survives.  Each merge returns the sides it added and removed, so
-downstream aggregates can be maintained by signed deltas.
+When an earlier copy replaces a stored battle, the dimension tables are rebuilt
+from the loaded sides, so nothing from the replaced copy survives.  Each merge
+returns the sides it added and removed, so downstream aggregates can be
+maintained by signed deltas.
 """
 
 from __future__ import annotations
@@ -25,7 +29,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +64,13 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _overwrite_days(df: DataFrame, target: str, name: str) -> None:
+def _write_days(df: DataFrame, target: str, name: str, mode: str) -> None:
+    """Append to, or overwrite the days present in ``df`` of, a day-partitioned table."""
     cols = [f.name for f in SCHEMAS[name].fields]
-    (df.select(*cols).hint("rebalance", PARTITION_COLUMN[name]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN[name])
-     .parquet(table_path(target, name)))
+    writer = df.select(*cols).hint("rebalance", PARTITION_COLUMN[name]).write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION_COLUMN[name]).parquet(table_path(target, name))
 
 
 def _append_absent(spark: SparkSession, incoming: DataFrame, target: str, name: str, keys, staging: str) -> None:
@@ -87,6 +92,14 @@ def _together(*steps) -> list:
         return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
+def _store_sides(merged: DataFrame, target: str, mode: str) -> None:
+    _together(
+        lambda: write_sides(merged, sides_path(target), mode),
+        lambda: _write_days(battles_table(merged), target, "battles", mode),
+        lambda: _write_days(participations_table(merged), target, "participations", mode),
+    )
+
+
 def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeResult:
     """Merge one batch of raw battle rows into the warehouse at ``target``."""
     staging = f"{target.rstrip('/')}/_merge/{uuid.uuid4().hex}"
@@ -107,48 +120,84 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeRe
     if not days:
         return MergeResult(added=empty, removed=empty)
 
+    # Classify incoming ids against the stored arrivals of the same days,
+    # reading only the id and arrival columns.
     existing = _read_sides(spark, target, incoming).where(F.col("battle_date").isin(days))
-    both = existing.unionByName(incoming)
-    earliest = both.groupBy("battle_id").agg(F.min("ingest_seq").alias("ingest_seq"))
-    merged = _stage(
+    stored = existing.groupBy("battle_id").agg(F.min("ingest_seq").alias("stored_seq"))
+    arriving = incoming.select("battle_id", "ingest_seq", "battle_date").distinct()
+    status = _stage(
         spark,
-        both.join(earliest, ["battle_id", "ingest_seq"], "left_semi").dropDuplicates(["battle_id", "side"]),
-        f"{staging}/merged",
+        arriving.join(stored, "battle_id", "left").select(
+            "battle_id", "battle_date",
+            F.when(F.col("stored_seq").isNull(), F.lit("new"))
+            .when(F.col("stored_seq") > F.col("ingest_seq"), F.lit("earlier"))
+            .otherwise(F.lit("known")).alias("status"),
+        ),
+        f"{staging}/status",
     )
-    keys = ["battle_id", "ingest_seq"]
-    removed, added = _together(
-        lambda: _stage(spark, existing.join(merged.select(*keys).distinct(), keys, "left_anti"), f"{staging}/removed"),
-        lambda: _stage(spark, merged.join(existing.select(*keys).distinct(), keys, "left_anti"), f"{staging}/added"),
-    )
-    replaced = removed.limit(1).count() > 0
+    rewrite_days = [r[0] for r in status.where(F.col("status") == "earlier").select("battle_date").distinct().collect()]
+
+    in_rewrite = F.col("battle_date").isin(rewrite_days) if rewrite_days else F.lit(False)
+    new_ids = status.where((F.col("status") == "new") & ~in_rewrite).select("battle_id")
+    appended = _stage(spark, incoming.join(new_ids, "battle_id", "left_semi"), f"{staging}/appended")
+    added, removed = appended, empty
+    if rewrite_days:
+        # An earlier copy of a stored battle arrived: rewrite its days only.
+        old = existing.where(in_rewrite)
+        both = old.unionByName(incoming.where(in_rewrite))
+        earliest = both.groupBy("battle_id").agg(F.min("ingest_seq").alias("ingest_seq"))
+        merged = _stage(
+            spark,
+            both.join(earliest, ["battle_id", "ingest_seq"], "left_semi").dropDuplicates(["battle_id", "side"]),
+            f"{staging}/merged",
+        )
+        keys = ["battle_id", "ingest_seq"]
+        removed, changed = _together(
+            lambda: _stage(spark, old.join(merged.select(*keys).distinct(), keys, "left_anti"), f"{staging}/removed"),
+            lambda: _stage(spark, merged.join(old.select(*keys).distinct(), keys, "left_anti"), f"{staging}/changed"),
+        )
+        added = appended.unionByName(changed)
+        _store_sides(merged, target, "overwrite")
+    _store_sides(appended, target, "append")
 
-    _together(
-        lambda: write_sides(merged, sides_path(target)),
-        lambda: _overwrite_days(battles_table(merged), target, "battles"),
-        lambda: _overwrite_days(participations_table(merged), target, "participations"),
-    )
-    if replaced:
+    if rewrite_days and removed.limit(1).count() > 0:
         _rebuild_dimensions(spark, target, staging)
     else:
         _merge_dimensions(spark, added, target, staging)
     return MergeResult(added=added, removed=removed)
 
 
+def _merge_first_seen(spark: SparkSession, name: str, key: str, stored: DataFrame, candidates: DataFrame,
+                      order: list, build, target: str, staging: str) -> None:
+    """Append keys seen for the first time; rewrite the table only when a
+    candidate precedes a stored first sighting."""
+    first = F.struct(*order)
+    best = candidates.groupBy(key).agg(F.min(first).alias("cand"))
+    current = stored.select(key, F.struct(*order).alias("have"))
+    earlier = best.join(current, key).where(F.col("cand") < F.col("have"))
+    if earlier.limit(1).count() > 0:
+        merged = build(stored.unionByName(candidates))
+        write_table(_stage(spark, merged, f"{staging}/{name}"), target, name)
+        return
+    fresh = candidates.join(stored.select(key), key, "left_anti")
+    write_table(_stage(spark, build(fresh), f"{staging}/{name}"), target, name, mode="append")
+
+
 def _merge_dimensions(spark: SparkSession, added: DataFrame, target: str, staging: str) -> None:
     def players() -> None:
-        old = read_table(spark, target, "players").select(
+        stored = read_table(spark, target, "players").select(
             "player_id", "nick", F.col("first_seq").alias("ingest_seq"), F.col("first_side").alias("side")
         )
-        merged = players_table(old.unionByName(player_candidates(added)))
-        write_table(_stage(spark, merged, f"{staging}/players"), target, "players")
+        _merge_first_seen(spark, "players", "player_id", stored, player_candidates(added),
+                          ["ingest_seq", "side"], players_table, target, staging)
 
     def cards() -> None:
-        old = read_table(spark, target, "cards").select(
+        stored = read_table(spark, target, "cards").select(
             "card_id", "name", "rarity", F.col("first_seq").alias("ingest_seq"),
             F.col("first_side").alias("side"), F.col("first_pos").alias("pos"),
         )
-        merged = cards_table(old.unionByName(card_candidates(added)))
-        write_table(_stage(spark, merged, f"{staging}/cards"), target, "cards")
+        _merge_first_seen(spark, "cards", "card_id", stored, card_candidates(added),
+                          ["ingest_seq", "side", "pos"], cards_table, target, staging)
 
     def decks() -> None:
         rows = _stage(spark, deck_rows(added), f"{staging}/deck_rows")
@@ -166,9 +215,3 @@ def _rebuild_dimensions(spark: SparkSession, target: str, staging: str) -> None:
         return lambda: write_table(_stage(spark, tables[name], f"{staging}/{name}"), target, name)
 
     _together(*[rebuild(n) for n in ("players", "decks", "cards", "deck_cards")])
-
-
-def merge_in_batches(spark: SparkSession, raw: DataFrame, target: str, batch_files) -> None:
-    """Merge ``raw`` one batch file at a time (a test of order independence)."""
-    for name in batch_files:
-        merge_raw_batch(spark, raw.where(F.col("batch_file") == name), target)
