@@ -36,13 +36,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def file_signature(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of each file, to detect changed input."""
+def file_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every data file under ``path`` (or of
+    ``path`` itself), from one recursive listing, to detect changed input."""
+    fs, p = _fs_and_path(spark, path)
     out = []
-    for path in paths:
-        fs, p = _fs_and_path(spark, path)
+    if fs.getFileStatus(p).isFile():
         st = fs.getFileStatus(p)
-        out.append((path, int(st.getLen()), int(st.getModificationTime())))
+        return [(str(st.getPath()), int(st.getLen()), int(st.getModificationTime()))]
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")):
+            out.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
 
 

@@ -114,8 +114,7 @@ _known: dict[str, str] = {}
 
 def input_fingerprint(spark: SparkSession, raw_path: str) -> str:
     """Digest of the input files' paths, sizes and modification times."""
-    paths = spark.read.parquet(raw_path).inputFiles()
-    sig = files.file_signature(spark, list(paths))
+    sig = files.file_signature(spark, raw_path)
     return hashlib.sha256(repr(sig).encode()).hexdigest()[:24]
 
 
