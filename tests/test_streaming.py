@@ -15,6 +15,7 @@ from deckscope.sources.warehouse_store import TABLES, read_warehouse
 from deckscope.streaming import aggregates as A
 from deckscope.streaming import jobs as J
 from deckscope.streaming import streaming_sql as Q
+from deckscope.streaming.dedup import ID_COLUMNS
 from deckscope.streaming.sources import parquet_stream
 from tests.compare import duck, same_rows
 from tests.conftest import data_dir
@@ -107,3 +108,25 @@ def test_stream_jobs_match_sql(spark, name, job, sql, tables):
     d = data_dir("sf0.01")
     cols, rows = duck(d, sql, tables)
     same_rows(job(spark, d), cols, rows)
+
+
+def test_collector_stream_survives_restart(spark):
+    table = pq.read_table(os.path.join(data_dir("odd"), "api_pages.parquet"))
+    out = tempfile.mkdtemp(prefix="pages-split-")
+    paths = []
+    n = table.num_rows
+    for i, start in enumerate(range(0, n, max(1, n // 4))):
+        path = os.path.join(out, f"pages{i:02d}.parquet")
+        pq.write_table(table.slice(start, max(1, n // 4)), path)
+        os.utime(path, (time.time() + i, time.time() + i))
+        paths.append(path)
+    landing = tempfile.mkdtemp(prefix="landing-pages-")
+    root = scratch_folder(spark, "test-stream-pages")
+    schema = spark.read.parquet(paths[0]).schema
+    _land(paths, 2, landing)
+    J.ingest_battle_logs_to(spark, parquet_stream(spark, landing, schema, 1), f"{root}/out", f"{root}/ck")
+    _land(paths, len(paths), landing)
+    J.ingest_battle_logs_to(spark, parquet_stream(spark, landing, schema, 1), f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out").select(*ID_COLUMNS)
+    cols, rows = duck(data_dir("odd"), Q.STREAM_INGEST_BATTLE_LOGS_SQL, ("api_pages",))
+    same_rows(got, cols, rows)
