@@ -92,28 +92,34 @@ def _together(*steps) -> list:
         return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
-def _store_sides(merged: DataFrame, target: str, mode: str) -> None:
-    _together(
-        lambda: write_sides(merged, sides_path(target), mode),
-        lambda: _write_days(battles_table(merged), target, "battles", mode),
-        lambda: _write_days(participations_table(merged), target, "participations", mode),
-    )
+def _store_sides(merged: DataFrame, target: str, mode: str, tables: bool = True) -> None:
+    steps = [lambda: write_sides(merged, sides_path(target), mode)]
+    if tables:
+        steps += [
+            lambda: _write_days(battles_table(merged), target, "battles", mode),
+            lambda: _write_days(participations_table(merged), target, "participations", mode),
+        ]
+    _together(*steps)
+
 
+def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bool = True) -> MergeResult:
+    """Merge one batch of raw battle rows into the warehouse at ``target``.
 
-def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeResult:
-    """Merge one batch of raw battle rows into the warehouse at ``target``."""
+    With ``tables=False`` only the loaded sides are kept (no quarantine, no
+    warehouse tables): enough state for consumers of the returned changes."""
     staging = f"{target.rstrip('/')}/_merge/{uuid.uuid4().hex}"
     checked = checked_battles(raw)
-    _, incoming = _together(
-        lambda: _append_absent(spark, battle_rejects(checked), target, "rejects", ["ingest_seq"],
-                               f"{staging}/rejects_new"),
-        lambda: _stage(spark, battle_sides(loaded_battles(valid_battles(checked))), f"{staging}/incoming"),
-    )
+    steps = [lambda: _stage(spark, battle_sides(loaded_battles(valid_battles(checked))), f"{staging}/incoming")]
+    if tables:
+        steps.append(lambda: _append_absent(spark, battle_rejects(checked), target, "rejects", ["ingest_seq"],
+                                            f"{staging}/rejects_new"))
+    incoming = _together(*steps)[0]
     empty = spark.createDataFrame([], incoming.schema)
     if not files.exists(spark, sides_path(target)):
         # First batch of a new warehouse: the incoming sides are the merged state.
         write_sides(incoming, sides_path(target))
-        write_tables(warehouse_tables(incoming), target)
+        if tables:
+            write_tables(warehouse_tables(incoming), target)
         return MergeResult(added=incoming, removed=empty)
     # The days a batch touches: at most one row per calendar day.
     days = [r[0] for r in incoming.select("battle_date").distinct().collect()]
@@ -157,9 +163,11 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str) -> MergeRe
             lambda: _stage(spark, merged.join(old.select(*keys).distinct(), keys, "left_anti"), f"{staging}/changed"),
         )
         added = appended.unionByName(changed)
-        _store_sides(merged, target, "overwrite")
-    _store_sides(appended, target, "append")
+        _store_sides(merged, target, "overwrite", tables)
+    _store_sides(appended, target, "append", tables)
 
+    if not tables:
+        return MergeResult(added=added, removed=removed)
     if rewrite_days and removed.limit(1).count() > 0:
         _rebuild_dimensions(spark, target, staging)
     else:

@@ -63,13 +63,14 @@ def load_warehouse_stream(spark: SparkSession, raw_stream: DataFrame, target: st
 
 def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True, which=("card_stats", "daily_players", "hourly")):
-    """Merge micro-batches into a private loaded-sides state under ``root`` and
-    keep the chosen aggregates up to date from the signed changes."""
+    """Merge micro-batches into a private loaded-sides state under ``root`` (no
+    warehouse tables) and keep the chosen aggregates up to date from the signed
+    changes."""
     state = f"{root}/state"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        result = merge_raw_batch(s, batch, state)
+        result = merge_raw_batch(s, batch, state, tables=False)
         delta = A.signed(result.added, result.removed)
         staging = f"{root}/_updates/{uuid.uuid4().hex}"
         if "card_stats" in which:
