@@ -92,35 +92,76 @@ def _together(*steps) -> list:
         return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
-def _store_sides(merged: DataFrame, target: str, mode: str, tables: bool = True) -> None:
-    steps = [lambda: write_sides(merged, sides_path(target), mode)]
+class Steps:
+    """Replay-safe steps of one merge, kept under ``root``.
+
+    Staged snapshots and decisions are written once and read back on a replay;
+    steps that are not idempotent (appends) leave a marker when done, so a
+    replay after a crash skips them.  A stream passes its batch id as the key,
+    so the replay of a batch finds the same folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _marker(self, name: str) -> str:
+        return f"{self.root}/_done/{name}"
+
+    def done(self, name: str) -> bool:
+        return files.exists(self.spark, self._marker(name))
+
+    def mark(self, name: str) -> None:
+        files.touch(self.spark, self._marker(name))
+
+    def stage(self, name: str, build) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not self.done(name):
+            build().write.mode("overwrite").parquet(path)
+            self.mark(name)
+        return self.spark.read.parquet(path)
+
+    def run(self, name: str, action) -> None:
+        if not self.done(name):
+            action()
+            self.mark(name)
+
+
+def _store_sides(steps: "Steps", merged: DataFrame, target: str, mode: str, tables: bool = True) -> None:
+    todo = [lambda: steps.run(f"{mode}-sides", lambda: write_sides(merged, sides_path(target), mode))]
     if tables:
-        steps += [
-            lambda: _write_days(battles_table(merged), target, "battles", mode),
-            lambda: _write_days(participations_table(merged), target, "participations", mode),
+        todo += [
+            lambda: steps.run(f"{mode}-battles", lambda: _write_days(battles_table(merged), target, "battles", mode)),
+            lambda: steps.run(f"{mode}-participations",
+                              lambda: _write_days(participations_table(merged), target, "participations", mode)),
         ]
-    _together(*steps)
+    _together(*todo)
 
 
-def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bool = True) -> MergeResult:
+def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bool = True,
+                    batch_key: str | None = None) -> MergeResult:
     """Merge one batch of raw battle rows into the warehouse at ``target``.
 
     With ``tables=False`` only the loaded sides are kept (no quarantine, no
-    warehouse tables): enough state for consumers of the returned changes."""
-    staging = f"{target.rstrip('/')}/_merge/{uuid.uuid4().hex}"
+    warehouse tables): enough state for consumers of the returned changes.
+    ``batch_key`` names the batch (a stream's batch id); merging the same key
+    again, after a crash at any point, completes the merge exactly once."""
+    staging = f"{target.rstrip('/')}/_merge/{batch_key or uuid.uuid4().hex}"
+    steps = Steps(spark, staging)
     checked = checked_battles(raw)
-    steps = [lambda: _stage(spark, battle_sides(loaded_battles(valid_battles(checked))), f"{staging}/incoming")]
+    todo = [lambda: steps.stage("incoming", lambda: battle_sides(loaded_battles(valid_battles(checked))))]
     if tables:
-        steps.append(lambda: _append_absent(spark, battle_rejects(checked), target, "rejects", ["ingest_seq"],
-                                            f"{staging}/rejects_new"))
-    incoming = _together(*steps)[0]
+        todo.append(lambda: _append_absent(spark, battle_rejects(checked), target, "rejects", ["ingest_seq"],
+                                           f"{staging}/rejects_new"))
+    incoming = _together(*todo)[0]
     empty = spark.createDataFrame([], incoming.schema)
-    if not files.exists(spark, sides_path(target)):
+    fresh = steps.done("fresh") or (not steps.done("merging") and not files.exists(spark, sides_path(target)))
+    if fresh:
         # First batch of a new warehouse: the incoming sides are the merged state.
-        write_sides(incoming, sides_path(target))
+        steps.run("fresh", lambda: None)
+        steps.run("fresh-sides", lambda: write_sides(incoming, sides_path(target)))
         if tables:
-            write_tables(warehouse_tables(incoming), target)
+            steps.run("fresh-tables", lambda: write_tables(warehouse_tables(incoming), target))
         return MergeResult(added=incoming, removed=empty)
+    steps.run("merging", lambda: None)
     # The days a batch touches: at most one row per calendar day.
     days = [r[0] for r in incoming.select("battle_date").distinct().collect()]
     if not days:
@@ -129,42 +170,41 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bo
     # Classify incoming ids against the stored arrivals of the same days,
     # reading only the id and arrival columns.
     existing = _read_sides(spark, target, incoming).where(F.col("battle_date").isin(days))
-    stored = existing.groupBy("battle_id").agg(F.min("ingest_seq").alias("stored_seq"))
-    arriving = incoming.select("battle_id", "ingest_seq", "battle_date").distinct()
-    status = _stage(
-        spark,
-        arriving.join(stored, "battle_id", "left").select(
+
+    def classify() -> DataFrame:
+        stored = existing.groupBy("battle_id").agg(F.min("ingest_seq").alias("stored_seq"))
+        arriving = incoming.select("battle_id", "ingest_seq", "battle_date").distinct()
+        return arriving.join(stored, "battle_id", "left").select(
             "battle_id", "battle_date",
             F.when(F.col("stored_seq").isNull(), F.lit("new"))
             .when(F.col("stored_seq") > F.col("ingest_seq"), F.lit("earlier"))
             .otherwise(F.lit("known")).alias("status"),
-        ),
-        f"{staging}/status",
-    )
+        )
+
+    status = steps.stage("status", classify)
     rewrite_days = [r[0] for r in status.where(F.col("status") == "earlier").select("battle_date").distinct().collect()]
 
     in_rewrite = F.col("battle_date").isin(rewrite_days) if rewrite_days else F.lit(False)
     new_ids = status.where((F.col("status") == "new") & ~in_rewrite).select("battle_id")
-    appended = _stage(spark, incoming.join(new_ids, "battle_id", "left_semi"), f"{staging}/appended")
+    appended = steps.stage("appended", lambda: incoming.join(new_ids, "battle_id", "left_semi"))
     added, removed = appended, empty
     if rewrite_days:
         # An earlier copy of a stored battle arrived: rewrite its days only.
         old = existing.where(in_rewrite)
         both = old.unionByName(incoming.where(in_rewrite))
         earliest = both.groupBy("battle_id").agg(F.min("ingest_seq").alias("ingest_seq"))
-        merged = _stage(
-            spark,
-            both.join(earliest, ["battle_id", "ingest_seq"], "left_semi").dropDuplicates(["battle_id", "side"]),
-            f"{staging}/merged",
+        merged = steps.stage(
+            "merged",
+            lambda: both.join(earliest, ["battle_id", "ingest_seq"], "left_semi").dropDuplicates(["battle_id", "side"]),
         )
         keys = ["battle_id", "ingest_seq"]
         removed, changed = _together(
-            lambda: _stage(spark, old.join(merged.select(*keys).distinct(), keys, "left_anti"), f"{staging}/removed"),
-            lambda: _stage(spark, merged.join(old.select(*keys).distinct(), keys, "left_anti"), f"{staging}/changed"),
+            lambda: steps.stage("removed", lambda: old.join(merged.select(*keys).distinct(), keys, "left_anti")),
+            lambda: steps.stage("changed", lambda: merged.join(old.select(*keys).distinct(), keys, "left_anti")),
         )
         added = appended.unionByName(changed)
-        _store_sides(merged, target, "overwrite", tables)
-    _store_sides(appended, target, "append", tables)
+        _store_sides(steps, merged, target, "overwrite", tables)
+    _store_sides(steps, appended, target, "append", tables)
 
     if not tables:
         return MergeResult(added=added, removed=removed)

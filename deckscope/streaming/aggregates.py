@@ -23,9 +23,11 @@ def signed(added: DataFrame, removed: DataFrame) -> DataFrame:
     return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
 
 
-def _replace_small(spark: SparkSession, df: DataFrame, path: str, staging: str) -> None:
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+def _replace_small(steps, name: str, build, path: str) -> None:
+    """Compute the new table once (staged), then publish it; a replay after a
+    crash publishes the staged result again instead of adding the change twice."""
+    staged = steps.stage(name, build)
+    steps.run(f"publish-{name}", lambda: staged.write.mode("overwrite").parquet(path))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -40,7 +42,7 @@ DAY_BATTLES = "day date, battles long"
 HOURLY = "window_start timestamp_ntz, battles long, draws long"
 
 
-def update_card_stats(spark: SparkSession, delta: DataFrame, root: str, staging: str) -> None:
+def update_card_stats(spark: SparkSession, delta: DataFrame, root: str, steps) -> None:
     win = F.when(F.col("is_winner"), 1).otherwise(0)
     change = (
         delta.select("sign", win.alias("win"), F.explode(F.array_distinct("card_ids")).alias("card_id"))
@@ -48,54 +50,67 @@ def update_card_stats(spark: SparkSession, delta: DataFrame, root: str, staging:
         .agg(F.sum("sign").alias("uses"), F.sum(F.col("sign") * F.col("win")).alias("wins"))
     )
     path = f"{root}/card_stats"
-    current = _read_or_empty(spark, path, CARD_STATS)
-    merged = (
-        current.unionByName(change.select("card_id", F.col("uses").cast("long"), F.col("wins").cast("long")))
-        .groupBy("card_id")
-        .agg(F.sum("uses").cast("long").alias("uses"), F.sum("wins").cast("long").alias("wins"))
-        .where(F.col("uses") > 0)
-    )
-    _replace_small(spark, merged, path, f"{staging}/card_stats")
 
+    def merged() -> DataFrame:
+        current = _read_or_empty(spark, path, CARD_STATS)
+        return (
+            current.unionByName(change.select("card_id", F.col("uses").cast("long"), F.col("wins").cast("long")))
+            .groupBy("card_id")
+            .agg(F.sum("uses").cast("long").alias("uses"), F.sum("wins").cast("long").alias("wins"))
+            .where(F.col("uses") > 0)
+        )
+
+    _replace_small(steps, "card_stats", merged, path)
 
-def update_daily_players(spark: SparkSession, delta: DataFrame, root: str, staging: str) -> None:
+
+def update_daily_players(spark: SparkSession, delta: DataFrame, root: str, steps) -> None:
     change = delta.groupBy(F.col("battle_date").alias("day"), "player_id").agg(F.sum("sign").cast("long").alias("n"))
     days = [r[0] for r in change.select("day").distinct().collect()]
     if days:
         path = f"{root}/day_players"
-        current = _read_or_empty(spark, path, DAY_PLAYERS).where(F.col("day").isin(days))
-        merged = (
-            current.unionByName(change.select("player_id", "n", "day"))
-            .groupBy("day", "player_id")
-            .agg(F.sum("n").cast("long").alias("n"))
-        )
-        merged.write.mode("overwrite").parquet(f"{staging}/day_players")
-        (spark.read.parquet(f"{staging}/day_players").select("player_id", "n", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+        def merged() -> DataFrame:
+            current = _read_or_empty(spark, path, DAY_PLAYERS).where(F.col("day").isin(days))
+            return (
+                current.unionByName(change.select("player_id", "n", "day"))
+                .groupBy("day", "player_id")
+                .agg(F.sum("n").cast("long").alias("n"))
+            )
+
+        staged = steps.stage("day_players", merged)
+        steps.run("publish-day_players", lambda: (
+            staged.select("player_id", "n", "day").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)))
     battles = delta.where(F.col("side") == 0).groupBy(F.col("battle_date").alias("day")).agg(
         F.sum("sign").cast("long").alias("battles"))
     bpath = f"{root}/day_battles"
-    merged_b = (
-        _read_or_empty(spark, bpath, DAY_BATTLES).unionByName(battles)
-        .groupBy("day").agg(F.sum("battles").cast("long").alias("battles")).where(F.col("battles") > 0)
-    )
-    _replace_small(spark, merged_b, bpath, f"{staging}/day_battles")
 
+    def merged_b() -> DataFrame:
+        return (
+            _read_or_empty(spark, bpath, DAY_BATTLES).unionByName(battles)
+            .groupBy("day").agg(F.sum("battles").cast("long").alias("battles")).where(F.col("battles") > 0)
+        )
+
+    _replace_small(steps, "day_battles", merged_b, bpath)
 
-def update_hourly_battles(spark: SparkSession, delta: DataFrame, root: str, staging: str) -> None:
+
+def update_hourly_battles(spark: SparkSession, delta: DataFrame, root: str, steps) -> None:
     team = delta.where(F.col("side") == 0)
     draw = F.when(F.col("crowns") == F.col("rival_crowns"), 1).otherwise(0)
     change = team.groupBy(F.window("battle_time", "1 hour").start.alias("window_start")).agg(
         F.sum("sign").cast("long").alias("battles"), F.sum(F.col("sign") * draw).cast("long").alias("draws")
     )
     path = f"{root}/hourly"
-    merged = (
-        _read_or_empty(spark, path, HOURLY).unionByName(change)
-        .groupBy("window_start")
-        .agg(F.sum("battles").cast("long").alias("battles"), F.sum("draws").cast("long").alias("draws"))
-        .where(F.col("battles") > 0)
-    )
-    _replace_small(spark, merged, path, f"{staging}/hourly")
+
+    def merged() -> DataFrame:
+        return (
+            _read_or_empty(spark, path, HOURLY).unionByName(change)
+            .groupBy("window_start")
+            .agg(F.sum("battles").cast("long").alias("battles"), F.sum("draws").cast("long").alias("draws"))
+            .where(F.col("battles") > 0)
+        )
+
+    _replace_small(steps, "hourly", merged, path)
 
 
 def read_card_stats(spark: SparkSession, root: str) -> DataFrame:

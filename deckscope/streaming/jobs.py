@@ -8,13 +8,11 @@ sink's content; run without ``availableNow`` they keep up with new files.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckscope.plans.collection import API_TABLE, RAW_FILE_ROWS
-from deckscope.plans.merge import merge_raw_batch
+from deckscope.plans.merge import Steps, merge_raw_batch
 from deckscope.plans.warehouse import raw_path, scratch_folder, table_counts
 from deckscope.sources.warehouse_store import TABLES, read_warehouse
 from deckscope.streaming import aggregates as A
@@ -22,6 +20,14 @@ from deckscope.streaming.dedup import ID_COLUMNS, distinct_logged_battles, disti
 from deckscope.streaming.sources import parquet_stream, use_rocksdb_state
 
 
+def run_key(checkpoint: str) -> str:
+    """A stable name for one stream (its checkpoint), so a replayed batch id
+    maps to the same merge folder."""
+    import hashlib
+
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _run(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -55,7 +61,7 @@ def load_warehouse_stream(spark: SparkSession, raw_stream: DataFrame, target: st
     micro-batch merges to the same tables."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_raw_batch(batch.sparkSession, batch, target)
+        merge_raw_batch(batch.sparkSession, batch, target, batch_key=f"{run_key(checkpoint)}-{batch_id}")
 
     writer = raw_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -70,15 +76,16 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        result = merge_raw_batch(s, batch, state, tables=False)
+        key = f"{run_key(checkpoint)}-{batch_id}"
+        result = merge_raw_batch(s, batch, state, tables=False, batch_key=key)
         delta = A.signed(result.added, result.removed)
-        staging = f"{root}/_updates/{uuid.uuid4().hex}"
+        steps = Steps(s, f"{root}/_updates/{key}")
         if "card_stats" in which:
-            A.update_card_stats(s, delta, root, staging)
+            A.update_card_stats(s, delta, root, steps)
         if "daily_players" in which:
-            A.update_daily_players(s, delta, root, staging)
+            A.update_daily_players(s, delta, root, steps)
         if "hourly" in which:
-            A.update_hourly_battles(s, delta, root, staging)
+            A.update_hourly_battles(s, delta, root, steps)
 
     writer = raw_stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

@@ -65,3 +65,38 @@ def test_new_battles_are_appended_without_rewriting_other_days(spark):
     assert wh.battles.count() == 2
     assert {r[0] for r in wh.players.select("player_id").collect()} == {"#A", "#B", "#E"}
     assert wh.deck_cards.where(F.col("card_id") == 8).count() == 1
+
+
+def test_replayed_batch_after_a_crash_completes_exactly_once(spark, monkeypatch):
+    import pytest
+
+    from deckscope.plans import merge as M
+    from deckscope.plans.warehouse import raw_path, warehouse_for
+    from deckscope.sources.raw_batches import read_raw_batches
+    from tests.conftest import data_dir
+
+    d = data_dir("odd")
+    raw = read_raw_batches(spark, raw_path(d))
+    names = sorted(r[0] for r in raw.select("batch_file").distinct().collect())
+    first = F.col("batch_file").isin(names[::2])
+    target = scratch_folder(spark, "test-merge-crash")
+    M.merge_raw_batch(spark, raw.where(first), target, batch_key="b1")
+
+    real = M._write_days
+
+    def crash(df, tgt, name, mode):
+        if name == "participations" and mode == "append":
+            raise RuntimeError("simulated crash during the append")
+        return real(df, tgt, name, mode)
+
+    monkeypatch.setattr(M, "_write_days", crash)
+    with pytest.raises(RuntimeError):
+        M.merge_raw_batch(spark, raw.where(~first), target, batch_key="b2")
+    monkeypatch.setattr(M, "_write_days", real)
+    M.merge_raw_batch(spark, raw.where(~first), target, batch_key="b2")
+    M.merge_raw_batch(spark, raw.where(~first), target, batch_key="b2")
+
+    merged, whole = read_warehouse(spark, target), warehouse_for(spark, d)
+    for name in ("players", "battles", "decks", "cards", "deck_cards", "participations", "rejects"):
+        a, b = merged.public(name), whole.public(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
