@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.plans.merge import MergeResult, merge_raw_batch
+from deckscope.plans.merge import MergeResult, Steps, merge_raw_batch
 from deckscope.plans.warehouse import raw_path, scratch_folder
 from deckscope.sources import files
 from deckscope.sources.raw_batches import read_raw_batches
@@ -65,25 +65,32 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, path: str, change: MergeResult, participations: DataFrame,
-                    staging: str) -> None:
-    """Apply one merge's changes to the profile table at ``path``."""
+                    steps: Steps) -> None:
+    """Apply one merge's changes to the profile table at ``path``: the new table
+    is computed once (staged), then published, so a replay never folds the same
+    changes in twice."""
     redo = change.removed.select("player_id").distinct()
-    existing = read_profiles(spark, path)
-    folded = _fold(
-        existing.join(redo, "player_id", "left_anti")
-        .unionByName(profile_rows(change.added.join(redo, "player_id", "left_anti")))
-    )
-    recomputed = profile_rows(participations.join(redo, "player_id", "left_semi"))
-    out = folded.unionByName(recomputed)
-    out.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+
+    def updated() -> DataFrame:
+        existing = read_profiles(spark, path)
+        folded = _fold(
+            existing.join(redo, "player_id", "left_anti")
+            .unionByName(profile_rows(change.added.join(redo, "player_id", "left_anti")))
+        )
+        return folded.unionByName(profile_rows(participations.join(redo, "player_id", "left_semi")))
+
+    staged = steps.stage("profiles", updated)
+    steps.run("publish-profiles", lambda: staged.write.mode("overwrite").parquet(path))
 
 
-def merge_batch_into_profiles(spark: SparkSession, raw: DataFrame, warehouse: str, profiles: str) -> None:
-    """Merge one raw batch into the warehouse and upsert the player profiles."""
-    change = merge_raw_batch(spark, raw, warehouse)
+def merge_batch_into_profiles(spark: SparkSession, raw: DataFrame, warehouse: str, profiles: str,
+                              batch_key: str | None = None) -> None:
+    """Merge one raw batch into the warehouse and upsert the player profiles.
+    With a ``batch_key`` (a stream's batch id), a replay completes exactly once."""
+    key = batch_key or uuid.uuid4().hex
+    change = merge_raw_batch(spark, raw, warehouse, batch_key=key)
     upsert_profiles(spark, profiles, change, read_table(spark, warehouse, "participations"),
-                    f"{warehouse.rstrip('/')}/_profiles/{uuid.uuid4().hex}")
+                    Steps(spark, f"{warehouse.rstrip('/')}/_profiles/{key}"))
 
 
 def player_profiles(spark: SparkSession, path: str) -> DataFrame:

@@ -100,3 +100,20 @@ def test_replayed_batch_after_a_crash_completes_exactly_once(spark, monkeypatch)
     for name in ("players", "battles", "decks", "cards", "deck_cards", "participations", "rejects"):
         a, b = merged.public(name), whole.public(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark):
+    from deckscope.plans.maintenance import compact_days
+
+    target = scratch_folder(spark, "test-compact")
+    rows = [battle(i, f"202601{5 + i % 2:02d}T10{i:04d}.000Z", side("#A", "a", 1, [1, 2]), side("#B", "b", 0, [3]))
+            for i in range(1, 7)]
+    for i, r in enumerate(rows):
+        merge_raw_batch(spark, spark.createDataFrame([r], RAW_BATTLE), target)
+    before = read_warehouse(spark, target).participations.collect()
+    day = os.path.join(target.replace("file:", ""), "participations", "battle_date=2026-01-05")
+    assert len(_files(day)) == 3
+    compact_days(spark, target)
+    after = read_warehouse(spark, target).participations.collect()
+    assert sorted(before) == sorted(after)
+    assert len(_files(day)) == 1
