@@ -36,6 +36,23 @@ def card_daily_winrate(wh: Warehouse) -> DataFrame:
     )
 
 
+def card_winrate_trend(wh: Warehouse) -> DataFrame:
+    """Per week (Monday start) and card: uses, wins, win rate, the card's win rate
+    the week before and the change in points, to flag balance shifts early.
+    The previous week comes from an equi-join on the shifted week, not a window."""
+    per_deck = deck_outcomes(wh.participations.withColumn("week_start", F.trunc("battle_date", "week")),
+                             ["week_start"])
+    weekly = card_outcomes(per_deck, wh.deck_cards, ["week_start"]).select(
+        "week_start", "card_id", "uses", "wins", rounded_units("wins", "uses").alias("u"))
+    prev = weekly.select(F.date_add("week_start", 7).alias("week_start"), "card_id", F.col("u").alias("pu"))
+    return weekly.join(prev, ["week_start", "card_id"], "left").select(
+        "week_start", "card_id", "uses", "wins",
+        units_to_double("u").alias("win_pct"),
+        units_to_double("pu").alias("prev_win_pct"),
+        units_to_double(F.col("u") - F.col("pu")).alias("change_pct"),
+    )
+
+
 def deck_weekly_meta(wh: Warehouse, top: int = 10) -> DataFrame:
     """Weekly top decks by games (weeks start on Monday) with usage share, win
     rate, rank and the deck's rank in the previous week."""
@@ -264,6 +281,10 @@ def card_daily_winrate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_daily_winrate(warehouse_for(spark, data_dir))
 
 
+def card_winrate_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_winrate_trend(warehouse_for(spark, data_dir))
+
+
 def deck_weekly_meta_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deck_weekly_meta(warehouse_for(spark, data_dir))
 

@@ -139,3 +139,11 @@ PLAYER_DECK_LOYALTY_SQL = WAREHOUSE_CTES + f"""
                count(*) OVER (PARTITION BY player_id) AS distinct_decks FROM d)
 SELECT player_id, CAST(games AS BIGINT) AS games, distinct_decks, deck_id AS top_deck_id,
        {_pct('n', 'games')} AS top_deck_share FROM r WHERE rk = 1"""
+
+CARD_WINRATE_TREND_SQL = WAREHOUSE_CTES + _ALL_CARD_FACTS + f"""
+, w AS (SELECT CAST(date_trunc('week', battle_time) AS DATE) AS week_start, card_id, count(*) AS uses,
+               sum(CASE WHEN is_winner THEN 1 ELSE 0 END) AS wins FROM all_card_facts GROUP BY 1, 2)
+, u AS (SELECT *, {_pct_units('wins', 'uses')} AS u FROM w)
+SELECT a.week_start, a.card_id, a.uses, CAST(a.wins AS BIGINT) AS wins, CAST(a.u AS DOUBLE) / 100 AS win_pct,
+       CAST(b.u AS DOUBLE) / 100 AS prev_win_pct, CAST(a.u - b.u AS DOUBLE) / 100 AS change_pct
+FROM u a LEFT JOIN u b ON b.card_id = a.card_id AND b.week_start = a.week_start - INTERVAL 7 DAY"""

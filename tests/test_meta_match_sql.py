@@ -12,6 +12,7 @@ TABLES = ("battle_batches", "card_catalogue")
 CASES = [
     ("card_daily_winrate", M.card_daily_winrate_job, Q.CARD_DAILY_WINRATE_SQL),
     ("deck_weekly_meta", M.deck_weekly_meta_job, Q.DECK_WEEKLY_META_SQL),
+    ("card_winrate_trend", M.card_winrate_trend_job, Q.CARD_WINRATE_TREND_SQL),
     ("card_arena_matrix", M.card_arena_matrix_job, Q.CARD_ARENA_MATRIX_SQL),
     ("top_cards_per_arena", M.top_cards_per_arena_job, Q.TOP_CARDS_PER_ARENA_SQL),
     ("rarity_winrate", M.rarity_winrate_job, Q.RARITY_WINRATE_SQL),
