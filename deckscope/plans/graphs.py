@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckscope.functions.arrays import combinations
+from deckscope.functions.rates import pct
 from deckscope.operators.graph import connected_components
 from deckscope.operators.pairs import deck_card_arrays
 from deckscope.plans.warehouse import warehouse_for
@@ -60,6 +61,20 @@ def deck_archetypes(wh: Warehouse, shared: int = SHARED_CARDS) -> DataFrame:
                      F.col("size").alias("archetype_size"))
 
 
+def deck_archetype_share(wh: Warehouse, shared: int = SHARED_CARDS) -> DataFrame:
+    """Per week (Monday start) and archetype: games and share of the week's
+    participations (decks without cards form no archetype and count only in
+    the week's total)."""
+    arche = deck_archetypes(wh, shared).select("deck_id", "archetype_id", "archetype_size")
+    weekly = wh.participations.groupBy(F.trunc("battle_date", "week").alias("week_start"), "deck_id").agg(
+        F.count(F.lit(1)).alias("games"))
+    totals = weekly.groupBy("week_start").agg(F.sum("games").alias("week_games"))
+    per_arche = weekly.join(arche, "deck_id").groupBy("week_start", "archetype_id", "archetype_size").agg(
+        F.sum("games").cast("long").alias("games"))
+    return per_arche.join(totals, "week_start").select(
+        "week_start", "archetype_id", "archetype_size", "games", pct("games", "week_games").alias("share_pct"))
+
+
 def player_match_components(wh: Warehouse) -> DataFrame:
     """player_id, component_id (smallest tag of its community), component_size."""
     p = wh.participations
@@ -74,5 +89,9 @@ def deck_archetypes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deck_archetypes(warehouse_for(spark, data_dir))
 
 
+def deck_archetype_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deck_archetype_share(warehouse_for(spark, data_dir))
+
+
 def player_match_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_match_components(warehouse_for(spark, data_dir))

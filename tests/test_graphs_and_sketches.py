@@ -131,3 +131,25 @@ def test_large_decks_are_linked_exactly(spark):
     want = [(a, b) for i, a in enumerate(ids) for b in ids[i + 1:] if len(set(decks[a]) & set(decks[b])) >= 6]
     assert _components(ids, want) == _components(ids, list(got))
     assert (3, 4) in got or (4, 3) in got
+
+
+def test_archetype_share_adds_up(spark):
+    import datetime as dt
+    from collections import Counter
+
+    d = data_dir("odd")
+    got = G.deck_archetype_share_job(spark, d).collect()
+    arche = {r["deck_id"]: r["archetype_id"] for r in G.deck_archetypes_job(spark, d).collect()}
+    _, rows = duck(d, WAREHOUSE_CTES + "SELECT deck_id, CAST(battle_time AS DATE) FROM w_participations")
+
+    def week(day):
+        return day - dt.timedelta(days=day.weekday())
+
+    totals = Counter(week(day) for _, day in rows)
+    games = Counter((week(day), arche[deck]) for deck, day in rows if deck in arche)
+    assert {(r["week_start"], r["archetype_id"]): r["games"] for r in got} == dict(games)
+    from decimal import ROUND_HALF_UP, Decimal
+
+    for r in got:
+        exact = Decimal(100 * r["games"]) / Decimal(totals[r["week_start"]])
+        assert r["share_pct"] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
