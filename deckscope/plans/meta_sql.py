@@ -147,3 +147,15 @@ CARD_WINRATE_TREND_SQL = WAREHOUSE_CTES + _ALL_CARD_FACTS + f"""
 SELECT a.week_start, a.card_id, a.uses, CAST(a.wins AS BIGINT) AS wins, CAST(a.u AS DOUBLE) / 100 AS win_pct,
        CAST(b.u AS DOUBLE) / 100 AS prev_win_pct, CAST(a.u - b.u AS DOUBLE) / 100 AS change_pct
 FROM u a LEFT JOIN u b ON b.card_id = a.card_id AND b.week_start = a.week_start - INTERVAL 7 DAY"""
+
+PLAYER_PROGRESSION_RATE_SQL = WAREHOUSE_CTES + """
+, g AS (SELECT player_id, CAST(date_trunc('week', battle_time) AS DATE) AS week_start,
+               trophies_after - trophies_before AS gain FROM w_participations)
+, a AS (SELECT player_id, week_start, count(*) AS battles, count(gain) AS rated_battles,
+               CAST(sum(gain) AS BIGINT) AS trophies_gained FROM g GROUP BY 1, 2)
+SELECT player_id, week_start, battles, rated_battles, trophies_gained,
+       CAST(CASE WHEN rated_battles = 0 THEN NULL
+                 WHEN trophies_gained >= 0 THEN (200 * trophies_gained + rated_battles) // (2 * rated_battles)
+                 ELSE -((200 * (-trophies_gained) + rated_battles) // (2 * rated_battles)) END AS DOUBLE) / 100
+         AS gain_per_battle
+FROM a"""

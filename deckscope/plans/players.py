@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.functions.rates import pct
+from deckscope.functions.rates import pct, ratio
 from deckscope.operators.sequences import longest_win_runs, with_predecessor
 from deckscope.plans.warehouse import warehouse_for
 from deckscope.sources.warehouse_store import Warehouse
@@ -73,6 +73,23 @@ def player_deck_loyalty(wh: Warehouse) -> DataFrame:
     )
 
 
+def player_progression_rate(wh: Warehouse) -> DataFrame:
+    """Per player and week (Monday start): battles, battles with known trophies,
+    net trophies gained over those, and the mean gain per such battle (rounded
+    half away from zero to 2 decimals), for matchmaking checks."""
+    p = wh.participations.withColumn("gain", F.col("trophies_after") - F.col("trophies_before"))
+    return (
+        p.groupBy("player_id", F.trunc("battle_date", "week").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("battles"),
+            F.count("gain").alias("rated_battles"),
+            F.sum("gain").cast("long").alias("trophies_gained"),
+        )
+        .select("player_id", "week_start", "battles", "rated_battles", "trophies_gained",
+                ratio("trophies_gained", "rated_battles", 2).alias("gain_per_battle"))
+    )
+
+
 def player_trophy_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_trophy_history(warehouse_for(spark, data_dir))
 
@@ -89,5 +106,9 @@ def player_nick_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_nick_history(warehouse_for(spark, data_dir))
 
 
+def player_progression_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_progression_rate(warehouse_for(spark, data_dir))
+
+
 def player_deck_loyalty_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_deck_loyalty(warehouse_for(spark, data_dir))

@@ -28,6 +28,7 @@ CASES = [
     ("trophy_continuity_audit", P.trophy_continuity_audit_job, Q.TROPHY_CONTINUITY_AUDIT_SQL),
     ("player_nick_history", P.player_nick_history_job, Q.PLAYER_NICK_HISTORY_SQL),
     ("player_deck_loyalty", P.player_deck_loyalty_job, Q.PLAYER_DECK_LOYALTY_SQL),
+    ("player_progression_rate", P.player_progression_rate_job, Q.PLAYER_PROGRESSION_RATE_SQL),
 ]
 
 
