@@ -140,6 +140,22 @@ def top_cards_per_arena(wh: Warehouse, period: Period | None = APRIL_2026, k: in
     )
 
 
+def card_pick_rate_by_trophy_band(wh: Warehouse, period: Period | None = APRIL_2026, band: int = 1000) -> DataFrame:
+    """Per trophy band (starting trophies floored to a multiple of ``band``; null
+    trophies are their own band) and card: participations whose deck holds the
+    card, the band's participations, the pick rate and the win rate, to see how
+    the meta changes with skill."""
+    facts = period_facts(wh, period).withColumn(
+        "band_start", (F.floor(F.col("trophies_before") / int(band)) * int(band)).cast("int"))
+    per_deck = deck_outcomes(facts, ["band_start"])
+    totals = per_deck.groupBy("band_start").agg(F.sum("games").cast("long").alias("band_games"))
+    cards = card_outcomes(per_deck, wh.deck_cards, ["band_start"])
+    return cards.join(totals, cards["band_start"].eqNullSafe(totals["band_start"])).select(
+        cards["band_start"], "card_id", "uses", "band_games",
+        pct("uses", "band_games").alias("pick_pct"), pct("wins", "uses").alias("win_pct"),
+    )
+
+
 def rarity_winrate(wh: Warehouse, period: Period | None = APRIL_2026) -> DataFrame:
     """Per card rarity: distinct cards, appearances, wins and win rate."""
     cards = card_outcomes(deck_outcomes(period_facts(wh, period)), wh.deck_cards)
@@ -297,6 +313,10 @@ def top_cards_per_arena_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_cards_per_arena(warehouse_for(spark, data_dir))
 
 
+def card_pick_rate_by_trophy_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_pick_rate_by_trophy_band(warehouse_for(spark, data_dir))
+
+
 def rarity_winrate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rarity_winrate(warehouse_for(spark, data_dir))
 

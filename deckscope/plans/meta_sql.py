@@ -159,3 +159,13 @@ SELECT player_id, week_start, battles, rated_battles, trophies_gained,
                  ELSE -((200 * (-trophies_gained) + rated_battles) // (2 * rated_battles)) END AS DOUBLE) / 100
          AS gain_per_battle
 FROM a"""
+
+CARD_PICK_RATE_BY_TROPHY_BAND_SQL = WAREHOUSE_CTES + FACTS + f"""
+, b AS (SELECT f.*, CAST(floor(trophies_before / 1000) * 1000 AS INTEGER) AS band_start FROM card_facts f)
+, t AS (SELECT CAST(floor(trophies_before / 1000) * 1000 AS INTEGER) AS band_start, count(*) AS band_games
+        FROM facts GROUP BY 1)
+, c AS (SELECT band_start, card_id, count(*) AS uses, sum(CASE WHEN is_winner THEN 1 ELSE 0 END) AS wins
+        FROM b GROUP BY 1, 2)
+SELECT c.band_start, c.card_id, c.uses, t.band_games, {_pct('c.uses', 't.band_games')} AS pick_pct,
+       {_pct('c.wins', 'c.uses')} AS win_pct
+FROM c JOIN t ON c.band_start IS NOT DISTINCT FROM t.band_start"""
