@@ -1,10 +1,12 @@
 """Loading the warehouse from raw battle batches.
 
-One scan of the raw batches is validated, deduplicated by battle id and
-unpivoted into battle sides, which are written once to a staging folder.  The
-six tables are then projected from the staged sides and written parents first
-(players, battles, decks, cards, then deck_cards and participations).  Only the
-deduplication and the per-key first-seen aggregations shuffle.
+The raw batches are streamed twice: once to quarantine rows that cannot be
+loaded, once to validate, keep the earliest arrival of each battle id and
+unpivot into battle sides, which are written once, partitioned by day, and kept
+as the state later merges compare against.  The six tables are then projected
+from the stored sides and written parents first (players, battles, decks,
+cards, then deck_cards and participations).  Only the deduplication and the
+per-key first-seen aggregations shuffle.
 """
 
 from __future__ import annotations
