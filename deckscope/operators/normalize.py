@@ -16,7 +16,9 @@ column) and ``ingest_seq``.  ``participations`` is stored wide: it also carries
 the battle's time, arena and game mode, the player's nickname in that battle and
 the rival's tag and deck.  All of these are known on the one raw row a battle
 comes from, so period, arena and matchup reports run without a join, or a
-shuffle by battle id, back to ``battles``.
+shuffle by battle id, back to ``battles``.  It also keeps the deck's card list
+as played, which makes it the complete record of the loaded sides: merges of
+later batches compare against it and the other tables can be rebuilt from it.
 """
 
 from __future__ import annotations
@@ -90,7 +92,7 @@ def participations_table(sides: DataFrame) -> DataFrame:
     return sides.select(
         "player_id", "battle_id", "deck_id", "trophies_before", "trophies_after", "is_winner",
         "battle_time", "side", "ingest_seq", "player_name", "arena", "game_mode", "rival_id",
-        "rival_deck_id", "crowns", "rival_crowns", "battle_date",
+        "rival_deck_id", "crowns", "rival_crowns", "deck_hash", "card_ids", "cards", "battle_date",
     )
 
 

@@ -8,8 +8,8 @@ that Parquet lacks, written with DataFrame operations and kept append-first:
 
 * each incoming battle id is classified against the stored ``battle_id`` and
   ``ingest_seq`` columns of the days it falls on (a narrow, pruned read):
-  new ids are *appended* to the loaded sides, ``battles`` and
-  ``participations``; ids already stored with an earlier or equal arrival are
+  new ids are *appended* to ``participations`` (the loaded sides) and
+  ``battles``; ids already stored with an earlier or equal arrival are
   dropped; only an id whose stored copy arrived later forces its day to be
   rewritten (dynamic partition overwrite of that day alone);
 * ``players`` and ``cards`` keep their first-seen order key: new keys are
@@ -42,13 +42,12 @@ from deckscope.operators.normalize import (
     deck_rows,
     decks_table,
     loaded_battles,
-    participations_table,
     player_candidates,
     players_table,
     warehouse_tables,
 )
 from deckscope.operators.validate import battle_rejects, checked_battles, valid_battles
-from deckscope.plans.warehouse import sides_path, write_sides, write_tables
+from deckscope.plans.warehouse import derived_tables, sides_path, write_sides, write_tables
 from deckscope.sources import files
 from deckscope.sources.warehouse_store import PARTITION_COLUMN, SCHEMAS, read_table, table_path, write_table
 
@@ -128,11 +127,8 @@ class Steps:
 def _store_sides(steps: "Steps", merged: DataFrame, target: str, mode: str, tables: bool = True) -> None:
     todo = [lambda: steps.run(f"{mode}-sides", lambda: write_sides(merged, sides_path(target), mode))]
     if tables:
-        todo += [
-            lambda: steps.run(f"{mode}-battles", lambda: _write_days(battles_table(merged), target, "battles", mode)),
-            lambda: steps.run(f"{mode}-participations",
-                              lambda: _write_days(participations_table(merged), target, "participations", mode)),
-        ]
+        todo.append(
+            lambda: steps.run(f"{mode}-battles", lambda: _write_days(battles_table(merged), target, "battles", mode)))
     _together(*todo)
 
 
@@ -159,7 +155,7 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bo
         steps.run("fresh", lambda: None)
         steps.run("fresh-sides", lambda: write_sides(incoming, sides_path(target)))
         if tables:
-            steps.run("fresh-tables", lambda: write_tables(warehouse_tables(incoming), target))
+            steps.run("fresh-tables", lambda: write_tables(derived_tables(incoming), target))
         return MergeResult(added=incoming, removed=empty)
     steps.run("merging", lambda: None)
     # The days a batch touches: at most one row per calendar day.
@@ -257,7 +253,7 @@ def _merge_dimensions(spark: SparkSession, added: DataFrame, target: str, stagin
 
 
 def _rebuild_dimensions(spark: SparkSession, target: str, staging: str) -> None:
-    tables = warehouse_tables(spark.read.parquet(sides_path(target)))
+    tables = warehouse_tables(read_table(spark, target, "participations"))
 
     def rebuild(name: str):
         return lambda: write_table(_stage(spark, tables[name], f"{staging}/{name}"), target, name)

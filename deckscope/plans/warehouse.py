@@ -23,10 +23,12 @@ from deckscope.operators.normalize import battle_sides, loaded_battles, warehous
 from deckscope.operators.validate import battle_rejects, checked_battles, valid_battles
 from deckscope.sources.raw_batches import read_raw_batches
 from deckscope.sources.warehouse_store import (
+    SCHEMAS,
     TABLES,
     Warehouse,
     loaded_warehouse,
     read_warehouse,
+    table_path,
     write_table,
 )
 
@@ -37,17 +39,16 @@ def raw_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{RAW_TABLE}"
 
 
-SIDES = "_sides"
-
-
 def sides_path(target: str) -> str:
-    """Loaded battle sides of a warehouse, partitioned by battle_date: the state
-    that later merges of new batches compare against."""
-    return f"{target.rstrip('/')}/{SIDES}"
+    """The loaded battle sides of a warehouse: its ``participations`` table,
+    partitioned by battle_date, the state later merges compare against."""
+    return table_path(target, "participations")
 
 
 def write_sides(sides: DataFrame, path: str, mode: str = "overwrite") -> None:
-    out = sides.hint("rebalance", "battle_date")
+    """Write sides in the stored participations layout, one folder per day."""
+    cols = [f.name for f in SCHEMAS["participations"].fields]
+    out = sides.select(*cols).hint("rebalance", "battle_date")
     writer = out.write.mode(mode).partitionBy("battle_date")
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -72,10 +73,18 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str) -> Warehous
     # validated rows instead would hold wide nested batches in executor memory.
     write_table(battle_rejects(checked_battles(raw)), target, "rejects")
     sides = stage_sides(spark, raw, sides_path(target))
-    write_tables(warehouse_tables(sides), target)
+    write_tables(derived_tables(sides), target)
     return read_warehouse(spark, target)
 
 
+def derived_tables(sides: DataFrame) -> dict:
+    """The tables projected from stored sides (all but participations, which
+    the sides are)."""
+    tables = warehouse_tables(sides)
+    tables.pop("participations")
+    return tables
+
+
 PARENTS = ("players", "battles", "decks", "cards")
 CHILDREN = ("deck_cards", "participations")
 

@@ -23,6 +23,8 @@ PARTITION_COLUMN = {"battles": "battle_date", "participations": "battle_date"}
 
 S, L, I, B = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
 NTZ, D = T.TimestampNTZType(), T.DateType()
+# A card as played, as kept on each participation.
+CARD = T.StructType([T.StructField("id", L), T.StructField("name", S), T.StructField("rarity", S)])
 
 
 def _schema(*fields) -> T.StructType:
@@ -41,6 +43,7 @@ SCHEMAS = {
                               ("trophies_after", I), ("is_winner", B), ("battle_time", NTZ), ("side", I),
                               ("ingest_seq", L), ("player_name", S), ("arena", S), ("game_mode", S),
                               ("rival_id", S), ("rival_deck_id", L), ("crowns", L), ("rival_crowns", L),
+                              ("deck_hash", S), ("card_ids", T.ArrayType(I)), ("cards", T.ArrayType(CARD)),
                               ("battle_date", D)),
     "rejects": _schema(("ingest_seq", L), ("batch_file", S), ("battle_id", S), ("reason", S)),
 }
@@ -107,7 +110,7 @@ def read_warehouse(spark: SparkSession, target: str) -> Warehouse:
 
 _COMPLETE = "_COMPLETE"
 # Bumped whenever the stored layout changes, so older builds are not reused.
-_LAYOUT = "v3"
+_LAYOUT = "v4"
 _lock = threading.Lock()
 _known: dict[str, str] = {}
 

@@ -85,7 +85,7 @@ def test_replayed_batch_after_a_crash_completes_exactly_once(spark, monkeypatch)
     real = M._write_days
 
     def crash(df, tgt, name, mode):
-        if name == "participations" and mode == "append":
+        if name == "battles" and mode == "append":
             raise RuntimeError("simulated crash during the append")
         return real(df, tgt, name, mode)
 
