@@ -2,10 +2,10 @@
 
 The raw batches are streamed twice: once to quarantine rows that cannot be
 loaded, once to validate, keep the earliest arrival of each battle id and
-unpivot into battle sides, which are written once, partitioned by day, and kept
-as the state later merges compare against.  The six tables are then projected
-from the stored sides and written parents first (players, battles, decks,
-cards, then deck_cards and participations).  Only the deduplication and the
+unpivot into battle sides.  The sides are written once, partitioned by day, as
+the ``participations`` table, which is also the state later merges compare
+against.  The other tables are then projected from it, parents first (players,
+battles, decks, cards, then deck_cards).  Only the deduplication and the
 per-key first-seen aggregations shuffle.
 """
 
@@ -67,8 +67,8 @@ def stage_sides(spark: SparkSession, raw: DataFrame, staging: str, checked: Data
 def load_warehouse(spark: SparkSession, raw: DataFrame, target: str) -> Warehouse:
     """Load raw battles into a new warehouse at ``target`` (overwriting it).
 
-    Loading the same input again rewrites the same tables.  The loaded sides are
-    kept with the tables so that later batches can be merged exactly."""
+    Loading the same input again rewrites the same tables.  ``participations``
+    keeps every loaded side, so later batches can be merged exactly."""
     # The quarantine and the load each stream the raw batches once.  Caching the
     # validated rows instead would hold wide nested batches in executor memory.
     write_table(battle_rejects(checked_battles(raw)), target, "rejects")
