@@ -65,8 +65,11 @@ def _longer(c: Column, limit: int) -> Column:
 
 
 def _card_problem(side: Column) -> Column:
+    """The card list is null or holds a null id.  Ids are numbers, so joining them
+    as text with nulls written as "N" finds a null without a per-card lambda."""
     cards = side.getField("cards")
-    return cards.isNull() | F.coalesce(F.exists(cards, lambda c: c.getField("id").isNull()), F.lit(False))
+    ids = F.array_join(cards.getField("id").cast("array<string>"), ",", "N")
+    return cards.isNull() | F.coalesce(ids.contains("N"), F.lit(False))
 
 
 def _card_too_long(side: Column) -> Column:
