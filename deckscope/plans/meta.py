@@ -156,6 +156,29 @@ def card_pick_rate_by_trophy_band(wh: Warehouse, period: Period | None = APRIL_2
     )
 
 
+# Balance patch date of the standard before/after comparison.
+PATCH_TIME = "2026-04-15 00:00:00"
+
+
+def card_balance_changes(wh: Warehouse, patch_time: str = PATCH_TIME) -> DataFrame:
+    """Per card: uses and win rate of battles before the patch time and from it
+    on, and the shift in points, to check what a balance patch did."""
+    after = F.col("battle_time") >= F.lit(patch_time).cast("timestamp_ntz")
+    per_deck = deck_outcomes(wh.participations.withColumn("after", after), ["after"])
+    cards = card_outcomes(per_deck, wh.deck_cards, ["after"]).withColumn("u", rounded_units("wins", "uses"))
+    before_ = cards.where(~F.col("after")).select("card_id", F.col("uses").alias("uses_before"), F.col("u").alias("ub"))
+    after_ = cards.where(F.col("after")).select("card_id", F.col("uses").alias("uses_after"), F.col("u").alias("ua"))
+    both = before_.join(after_, "card_id", "full_outer")
+    return both.select(
+        "card_id",
+        F.coalesce("uses_before", F.lit(0)).cast("long").alias("uses_before"),
+        units_to_double("ub").alias("win_pct_before"),
+        F.coalesce("uses_after", F.lit(0)).cast("long").alias("uses_after"),
+        units_to_double("ua").alias("win_pct_after"),
+        units_to_double(F.col("ua") - F.col("ub")).alias("shift_pct"),
+    )
+
+
 def rarity_winrate(wh: Warehouse, period: Period | None = APRIL_2026) -> DataFrame:
     """Per card rarity: distinct cards, appearances, wins and win rate."""
     cards = card_outcomes(deck_outcomes(period_facts(wh, period)), wh.deck_cards)
@@ -317,6 +340,10 @@ def card_pick_rate_by_trophy_band_job(spark: SparkSession, data_dir: str) -> Dat
     return card_pick_rate_by_trophy_band(warehouse_for(spark, data_dir))
 
 
+def card_balance_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_balance_changes(warehouse_for(spark, data_dir))
+
+
 def rarity_winrate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rarity_winrate(warehouse_for(spark, data_dir))
 

@@ -169,3 +169,13 @@ CARD_PICK_RATE_BY_TROPHY_BAND_SQL = WAREHOUSE_CTES + FACTS + f"""
 SELECT c.band_start, c.card_id, c.uses, t.band_games, {_pct('c.uses', 't.band_games')} AS pick_pct,
        {_pct('c.wins', 'c.uses')} AS win_pct
 FROM c JOIN t ON c.band_start IS NOT DISTINCT FROM t.band_start"""
+
+CARD_BALANCE_CHANGES_SQL = WAREHOUSE_CTES + _ALL_CARD_FACTS + f"""
+, c AS (SELECT card_id, battle_time >= TIMESTAMP '2026-04-15 00:00:00' AS after, count(*) AS uses,
+               sum(CASE WHEN is_winner THEN 1 ELSE 0 END) AS wins FROM all_card_facts GROUP BY 1, 2)
+, u AS (SELECT *, {_pct_units('wins', 'uses')} AS u FROM c)
+, b AS (SELECT * FROM u WHERE NOT after), a AS (SELECT * FROM u WHERE after)
+SELECT COALESCE(b.card_id, a.card_id) AS card_id, COALESCE(b.uses, 0) AS uses_before,
+       CAST(b.u AS DOUBLE) / 100 AS win_pct_before, COALESCE(a.uses, 0) AS uses_after,
+       CAST(a.u AS DOUBLE) / 100 AS win_pct_after, CAST(a.u - b.u AS DOUBLE) / 100 AS shift_pct
+FROM b FULL OUTER JOIN a ON a.card_id = b.card_id"""

@@ -16,6 +16,7 @@ CASES = [
     ("card_arena_matrix", M.card_arena_matrix_job, Q.CARD_ARENA_MATRIX_SQL),
     ("top_cards_per_arena", M.top_cards_per_arena_job, Q.TOP_CARDS_PER_ARENA_SQL),
     ("rarity_winrate", M.rarity_winrate_job, Q.RARITY_WINRATE_SQL),
+    ("card_balance_changes", M.card_balance_changes_job, Q.CARD_BALANCE_CHANGES_SQL),
     ("card_pick_rate_by_trophy_band", M.card_pick_rate_by_trophy_band_job, Q.CARD_PICK_RATE_BY_TROPHY_BAND_SQL),
     ("mode_outcomes", M.mode_outcomes_job, Q.MODE_OUTCOMES_SQL),
     ("deck_matchups", M.deck_matchups_job, Q.DECK_MATCHUPS_SQL),
