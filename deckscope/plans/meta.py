@@ -222,6 +222,25 @@ def deck_matchups(wh: Warehouse, period: Period | None = APRIL_2026, min_games:
     )
 
 
+def deck_counter_picks(wh: Warehouse, period: Period | None = APRIL_2026, min_games: int = 5,
+                       k: int = 3) -> DataFrame:
+    """For each deck, the ``k`` rival decks with the best record against it (at
+    least ``min_games`` meetings in the period, a different deck): deck_id, rank,
+    counter_deck_id, games, counter_win_pct.  Ties: more games, then smaller id."""
+    m = _matchup_counts(period_facts(wh, period)).where(
+        (F.col("games") >= int(min_games)) & (F.col("deck_id") != F.col("rival_deck_id")))
+    # Seen from the counter deck: its wins against the target deck.
+    seen = m.select(F.col("rival_deck_id").alias("target"), F.col("deck_id").alias("counter_deck_id"), "games",
+                    rounded_units("wins", "games").alias("u"))
+    order = Window.partitionBy("target").orderBy(F.col("u").desc(), F.col("games").desc(),
+                                                 F.col("counter_deck_id").asc())
+    return (
+        seen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(k))
+        .select(F.col("target").alias("deck_id"), F.col("rank").cast("int").alias("rank"), "counter_deck_id",
+                "games", units_to_double("u").alias("counter_win_pct"))
+    )
+
+
 def card_counter_matrix(wh: Warehouse, period: Period | None = APRIL_2026, min_games: int = 50) -> DataFrame:
     """Win rate of each own card against each card of the rival deck."""
     matchups = _matchup_counts(period_facts(wh, period))
@@ -356,6 +375,10 @@ def deck_matchups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deck_matchups(warehouse_for(spark, data_dir))
 
 
+def deck_counter_picks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deck_counter_picks(warehouse_for(spark, data_dir))
+
+
 def card_counter_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_counter_matrix(warehouse_for(spark, data_dir))
 

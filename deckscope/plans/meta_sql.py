@@ -179,3 +179,12 @@ SELECT COALESCE(b.card_id, a.card_id) AS card_id, COALESCE(b.uses, 0) AS uses_be
        CAST(b.u AS DOUBLE) / 100 AS win_pct_before, COALESCE(a.uses, 0) AS uses_after,
        CAST(a.u AS DOUBLE) / 100 AS win_pct_after, CAST(a.u - b.u AS DOUBLE) / 100 AS shift_pct
 FROM b FULL OUTER JOIN a ON a.card_id = b.card_id"""
+
+DECK_COUNTER_PICKS_SQL = _MATCH + f"""
+, m AS (SELECT deck_id, rival_deck AS rival_deck_id, count(*) AS games,
+               sum(CASE WHEN is_winner THEN 1 ELSE 0 END) AS wins FROM mf GROUP BY 1, 2)
+, s AS (SELECT rival_deck_id AS target, deck_id AS counter_deck_id, games, {_pct_units('wins', 'games')} AS u
+        FROM m WHERE games >= 5 AND deck_id <> rival_deck_id)
+, r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY u DESC, games DESC, counter_deck_id) AS rank FROM s)
+SELECT target AS deck_id, CAST(rank AS INTEGER) AS rank, counter_deck_id, games,
+       CAST(u AS DOUBLE) / 100 AS counter_win_pct FROM r WHERE rank <= 3"""

@@ -21,6 +21,7 @@ CASES = [
     ("mode_outcomes", M.mode_outcomes_job, Q.MODE_OUTCOMES_SQL),
     ("deck_matchups", M.deck_matchups_job, Q.DECK_MATCHUPS_SQL),
     ("card_counter_matrix", M.card_counter_matrix_job, Q.CARD_COUNTER_MATRIX_SQL),
+    ("deck_counter_picks", M.deck_counter_picks_job, Q.DECK_COUNTER_PICKS_SQL),
     ("deck_first_seen", M.deck_first_seen_job, Q.DECK_FIRST_SEEN_SQL),
     ("deck_size_audit", M.deck_size_audit_job, Q.DECK_SIZE_AUDIT_SQL),
     ("deck_elixir_winrate", M.deck_elixir_winrate_job, Q.DECK_ELIXIR_WINRATE_SQL),
