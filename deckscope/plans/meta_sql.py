@@ -188,3 +188,10 @@ DECK_COUNTER_PICKS_SQL = _MATCH + f"""
 , r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY u DESC, games DESC, counter_deck_id) AS rank FROM s)
 SELECT target AS deck_id, CAST(rank AS INTEGER) AS rank, counter_deck_id, games,
        CAST(u AS DOUBLE) / 100 AS counter_win_pct FROM r WHERE rank <= 3"""
+
+PLAYER_REMATCH_RATE_SQL = WAREHOUSE_CTES + f"""
+, m AS (SELECT player_id, CAST(date_trunc('week', battle_time) AS DATE) AS week_start, rival_id, count(*) AS n
+        FROM w_participations GROUP BY 1, 2, 3)
+, a AS (SELECT player_id, week_start, CAST(sum(n) AS BIGINT) AS battles, CAST(sum(n - 1) AS BIGINT) AS rematches
+        FROM m GROUP BY 1, 2)
+SELECT player_id, week_start, battles, rematches, {_pct('rematches', 'battles')} AS rematch_pct FROM a"""

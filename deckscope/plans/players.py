@@ -90,6 +90,20 @@ def player_progression_rate(wh: Warehouse) -> DataFrame:
     )
 
 
+def player_rematch_rate(wh: Warehouse) -> DataFrame:
+    """Per player and week (Monday start): battles, rematches (battles against an
+    opponent already met that week) and their share, to spot matchmaking loops.
+    Each (player, week, opponent) with n meetings adds n - 1 rematches."""
+    meetings = wh.participations.groupBy(
+        "player_id", F.trunc("battle_date", "week").alias("week_start"), "rival_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        meetings.groupBy("player_id", "week_start")
+        .agg(F.sum("n").cast("long").alias("battles"), F.sum(F.col("n") - 1).cast("long").alias("rematches"))
+        .select("player_id", "week_start", "battles", "rematches", pct("rematches", "battles").alias("rematch_pct"))
+    )
+
+
 def player_trophy_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_trophy_history(warehouse_for(spark, data_dir))
 
@@ -110,5 +124,9 @@ def player_progression_rate_job(spark: SparkSession, data_dir: str) -> DataFrame
     return player_progression_rate(warehouse_for(spark, data_dir))
 
 
+def player_rematch_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_rematch_rate(warehouse_for(spark, data_dir))
+
+
 def player_deck_loyalty_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_deck_loyalty(warehouse_for(spark, data_dir))

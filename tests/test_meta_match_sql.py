@@ -32,6 +32,7 @@ CASES = [
     ("player_nick_history", P.player_nick_history_job, Q.PLAYER_NICK_HISTORY_SQL),
     ("player_deck_loyalty", P.player_deck_loyalty_job, Q.PLAYER_DECK_LOYALTY_SQL),
     ("player_progression_rate", P.player_progression_rate_job, Q.PLAYER_PROGRESSION_RATE_SQL),
+    ("player_rematch_rate", P.player_rematch_rate_job, Q.PLAYER_REMATCH_RATE_SQL),
 ]
 
 
