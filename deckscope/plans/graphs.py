@@ -75,6 +75,19 @@ def deck_archetype_share(wh: Warehouse, shared: int = SHARED_CARDS) -> DataFrame
         "week_start", "archetype_id", "archetype_size", "games", pct("games", "week_games").alias("share_pct"))
 
 
+def deck_archetype_winrate(wh: Warehouse, shared: int = SHARED_CARDS) -> DataFrame:
+    """Per week (Monday start) and archetype: games, wins and win rate of its decks."""
+    arche = deck_archetypes(wh, shared).select("deck_id", "archetype_id")
+    weekly = wh.participations.groupBy(F.trunc("battle_date", "week").alias("week_start"), "deck_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).alias("wins"))
+    return (
+        weekly.join(arche, "deck_id")
+        .groupBy("week_start", "archetype_id")
+        .agg(F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"))
+        .select("week_start", "archetype_id", "games", "wins", pct("wins", "games").alias("win_pct"))
+    )
+
+
 def player_match_components(wh: Warehouse) -> DataFrame:
     """player_id, component_id (smallest tag of its community), component_size."""
     p = wh.participations
@@ -93,5 +106,9 @@ def deck_archetype_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deck_archetype_share(warehouse_for(spark, data_dir))
 
 
+def deck_archetype_winrate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deck_archetype_winrate(warehouse_for(spark, data_dir))
+
+
 def player_match_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_match_components(warehouse_for(spark, data_dir))

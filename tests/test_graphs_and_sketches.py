@@ -153,3 +153,21 @@ def test_archetype_share_adds_up(spark):
     for r in got:
         exact = Decimal(100 * r["games"]) / Decimal(totals[r["week_start"]])
         assert r["share_pct"] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_archetype_winrate_by_hand(spark):
+    import datetime as dt
+    from collections import Counter
+
+    d = data_dir("odd")
+    arche = {r["deck_id"]: r["archetype_id"] for r in G.deck_archetypes_job(spark, d).collect()}
+    _, rows = duck(d, WAREHOUSE_CTES + "SELECT deck_id, CAST(battle_time AS DATE), is_winner FROM w_participations")
+
+    def week(day):
+        return day - dt.timedelta(days=day.weekday())
+
+    games = Counter((week(day), arche[deck]) for deck, day, _ in rows if deck in arche)
+    wins = Counter((week(day), arche[deck]) for deck, day, won in rows if deck in arche and won)
+    got = G.deck_archetype_winrate_job(spark, d).collect()
+    assert {(r["week_start"], r["archetype_id"]): (r["games"], r["wins"]) for r in got} == {
+        k: (n, wins[k]) for k, n in games.items()}
