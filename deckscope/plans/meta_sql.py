@@ -1,7 +1,7 @@
 """Meta and player reports as plain DuckDB SQL over ``battle_batches`` (and
 ``card_catalogue``), in direct form, for the tests to check the Spark jobs."""
 
-from deckscope.plans.reports_sql import APRIL, FACTS, _pct, _pct_units
+from deckscope.plans.reports_sql import FACTS, _pct, _pct_units
 from deckscope.plans.warehouse_sql import WAREHOUSE_CTES
 
 _ALL_CARD_FACTS = """

@@ -9,7 +9,6 @@ sink's content; run without ``availableNow`` they keep up with new files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deckscope.plans.collection import API_TABLE, RAW_FILE_ROWS
 from deckscope.plans.merge import Steps, merge_raw_batch
