@@ -47,15 +47,16 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component (smallest node of its component), size.
 
     ``nodes`` has column ``node``; ``edges`` has ``u`` and ``v`` of the same type.
-    Nodes without edges are components of size one."""
+    Nodes without edges are components of size one.  Rounds go on until the edges
+    no longer change, however long that takes."""
     current = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct()
     current = current.checkpoint(eager=True)
     previous = _fingerprint(current)
-    for _ in range(max_rounds):
+    while True:
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         now = _fingerprint(current)
         if now == previous:

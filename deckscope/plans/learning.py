@@ -3,8 +3,8 @@ archetype clusters and card embeddings.
 
 Features are built with DataFrame expressions and Spark ML transformers, and
 models train on the executors.  Outcome predictions are cross-fitted: battles
-are assigned to folds by a seeded hash of the battle id (reproducible, no
-shuffle), and each fold is scored by a model trained on the others, so every
+are assigned to folds by a seeded hash of the match (reproducible, no shuffle,
+and the same for both players' logs of it), and each fold is scored by a model trained on the others, so every
 battle gets a held-out score.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckscope.operators.pairs import deck_card_arrays
+from deckscope.plans.maintenance import match_id
 from deckscope.plans.warehouse import warehouse_for
 from deckscope.sources.warehouse_store import Warehouse
 
@@ -31,7 +32,7 @@ SEED = 7
 def outcome_examples(wh: Warehouse, folds: int = FOLDS) -> DataFrame:
     """One example per decided battle from the team's point of view: both decks'
     cards, starting trophies, whether the team won, and a fold number from a
-    seeded hash of the battle id."""
+    seeded hash of the match.  Without both sides' trophies their difference is 0."""
     arrays = deck_card_arrays(wh.deck_cards)
     own = arrays.select("deck_id", F.col("ids").cast("array<string>").alias("own_cards"))
     rival = arrays.select(F.col("deck_id").alias("rival_deck_id"), F.col("ids").cast("array<string>").alias("rival_cards"))
@@ -44,11 +45,11 @@ def outcome_examples(wh: Warehouse, folds: int = FOLDS) -> DataFrame:
         "battle_id",
         F.coalesce("own_cards", empty).alias("own_cards"),
         F.coalesce("rival_cards", empty).alias("rival_cards"),
-        ((F.coalesce(F.col("trophies_before"), F.lit(0)) - F.coalesce(F.col("rival_trophies"), F.lit(0)))
-         .cast("double") / 1000.0).alias("trophy_diff"),
+        F.coalesce((F.col("trophies_before") - F.col("rival_trophies")).cast("double") / 1000.0, F.lit(0.0))
+        .alias("trophy_diff"),
         (F.col("trophies_before").isNull() | F.col("rival_trophies").isNull()).cast("double").alias("no_trophies"),
         F.col("is_winner").cast("double").alias("label"),
-        F.pmod(F.xxhash64(F.lit(SEED), "battle_id"), F.lit(int(folds))).cast("int").alias("fold"),
+        F.pmod(F.xxhash64(F.lit(SEED), match_id()), F.lit(int(folds))).cast("int").alias("fold"),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from deckscope.config import shared_folder
 from deckscope.operators.normalize import battle_sides, loaded_battles, warehouse_tables
 from deckscope.operators.validate import battle_rejects, checked_battles, valid_battles
+from deckscope.sources import files
 from deckscope.sources.raw_batches import read_raw_batches
 from deckscope.sources.warehouse_store import (
     SCHEMAS,
@@ -45,13 +46,14 @@ def sides_path(target: str) -> str:
     return table_path(target, "participations")
 
 
-def write_sides(sides: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write sides in the stored participations layout, one folder per day."""
+def write_sides(sides: DataFrame, path: str, mode: str = "overwrite", days: str = "dynamic") -> None:
+    """Write sides in the stored participations layout, one folder per day.  An
+    overwrite replaces the days written (``dynamic``) or the whole table (``static``)."""
     cols = [f.name for f in SCHEMAS["participations"].fields]
     out = sides.select(*cols).hint("rebalance", "battle_date")
     writer = out.write.mode(mode).partitionBy("battle_date")
     if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("partitionOverwriteMode", days)
     writer.parquet(path)
 
 
@@ -60,15 +62,22 @@ def stage_sides(spark: SparkSession, raw: DataFrame, staging: str, checked: Data
     sides to ``staging`` partitioned by day; returns them read back (lineage cut)."""
     checked = checked_battles(raw) if checked is None else checked
     sides = battle_sides(loaded_battles(valid_battles(checked)))
-    write_sides(sides, staging)
-    return spark.read.parquet(staging)
+    write_sides(sides, staging, days="static")
+    return spark.read.schema(SCHEMAS["participations"]).parquet(staging)
 
 
-def load_warehouse(spark: SparkSession, raw: DataFrame, target: str) -> Warehouse:
-    """Load raw battles into a new warehouse at ``target`` (overwriting it).
+def load_warehouse(spark: SparkSession, raw: DataFrame, target: str, replace: bool = False) -> Warehouse:
+    """Load raw battles into the warehouse at ``target``.
 
-    Loading the same input again rewrites the same tables.  ``participations``
-    keeps every loaded side, so later batches can be merged exactly."""
+    A warehouse that is there already takes the battles in as a further batch, so
+    loading the same input again changes nothing and a load split into several runs
+    ends in the tables of one.  With ``replace`` the input becomes the whole content.
+    ``participations`` keeps every loaded side, so batches can be merged exactly."""
+    if not replace and files.exists(spark, sides_path(target)):
+        from deckscope.plans.merge import merge_raw_batch
+
+        merge_raw_batch(spark, raw, target)
+        return read_warehouse(spark, target)
     # The quarantine and the load each stream the raw batches once.  Caching the
     # validated rows instead would hold wide nested batches in executor memory.
     write_table(battle_rejects(checked_battles(raw)), target, "rejects")
@@ -109,7 +118,7 @@ def table_counts(wh: Warehouse, names=(*TABLES, "rejects")) -> DataFrame:
 
 
 def _build(spark: SparkSession, path: str, target: str) -> None:
-    load_warehouse(spark, read_raw_batches(spark, path), target)
+    load_warehouse(spark, read_raw_batches(spark, path), target, replace=True)
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:

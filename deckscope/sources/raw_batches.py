@@ -67,14 +67,15 @@ RAW_BATTLE = T.StructType([
 def read_raw_batches(spark: SparkSession, path: str) -> DataFrame:
     """Scan raw batch Parquet (a file, a folder of batch files or a glob).
 
-    The schema is read from the files so that batches holding only one of the
-    flat and struct forms load unchanged; use :func:`arena_name` and friends to
-    read fields.  A folder with no batch files yet reads as no rows."""
+    Files may hold the flat form of arena and game mode, the struct form or both;
+    all are read with one schema, in which a form that a file lacks is null.  Use
+    :func:`arena_name` and friends to read fields.  A folder with no batch files yet
+    reads as no rows."""
     from deckscope.sources import files
 
     if files.is_empty_folder(spark, path):
         return spark.createDataFrame([], RAW_BATTLE)
-    return spark.read.parquet(path)
+    return spark.read.schema(RAW_BATTLE).parquet(path)
 
 
 def with_arrival_order(raw: DataFrame) -> DataFrame:
