@@ -125,10 +125,19 @@ class Steps:
 
 
 def _store_sides(steps: "Steps", merged: DataFrame, target: str, mode: str, tables: bool = True) -> None:
-    todo = [lambda: steps.run(f"{mode}-sides", lambda: write_sides(merged, sides_path(target), mode))]
+    def store(name: str, rows: DataFrame, keys: list[str], write) -> None:
+        begun = f"{mode}-{name}-begun"
+        if mode == "append" and steps.done(begun):
+            # A crash may have left some of the rows behind: only the others are added.
+            rows = rows.join(read_table(steps.spark, target, name).select(*keys), keys, "left_anti")
+        steps.mark(begun)
+        write(rows)
+
+    todo = [lambda: steps.run(f"{mode}-sides", lambda: store(
+        "participations", merged, ["battle_id", "side"], lambda rows: write_sides(rows, sides_path(target), mode)))]
     if tables:
-        todo.append(
-            lambda: steps.run(f"{mode}-battles", lambda: _write_days(battles_table(merged), target, "battles", mode)))
+        todo.append(lambda: steps.run(f"{mode}-battles", lambda: store(
+            "battles", battles_table(merged), ["battle_id"], lambda rows: _write_days(rows, target, "battles", mode))))
     _together(*todo)
 
 
@@ -207,41 +216,44 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bo
     if rewrite_days and removed.limit(1).count() > 0:
         _rebuild_dimensions(spark, target, staging)
     else:
-        _merge_dimensions(spark, added, target, staging)
+        _merge_dimensions(steps, added, target)
     return MergeResult(added=added, removed=removed)
 
 
-def _merge_first_seen(spark: SparkSession, name: str, key: str, stored: DataFrame, candidates: DataFrame,
-                      order: list, build, target: str, staging: str) -> None:
+def _merge_first_seen(steps: "Steps", name: str, key: str, stored: DataFrame, candidates: DataFrame,
+                      order: list, build, target: str) -> None:
     """Append keys seen for the first time; rewrite the table only when a
-    candidate precedes a stored first sighting."""
+    candidate precedes a stored first sighting.  What a rewrite needs is staged before
+    the table is touched, so a crash in the middle of it loses nothing."""
     first = F.struct(*order)
     best = candidates.groupBy(key).agg(F.min(first).alias("cand"))
     current = stored.select(key, F.struct(*order).alias("have"))
-    earlier = best.join(current, key).where(F.col("cand") < F.col("have"))
+    earlier = steps.stage(f"{name}-earlier", lambda: best.join(current, key).where(F.col("cand") < F.col("have")).select(key))
     if earlier.limit(1).count() > 0:
-        merged = build(stored.unionByName(candidates))
-        write_table(_stage(spark, merged, f"{staging}/{name}"), target, name)
+        merged = steps.stage(f"{name}-merged", lambda: build(stored.unionByName(candidates)))
+        steps.run(f"{name}-written", lambda: write_table(merged, target, name))
         return
     fresh = candidates.join(stored.select(key), key, "left_anti")
-    write_table(_stage(spark, build(fresh), f"{staging}/{name}"), target, name, mode="append")
+    write_table(_stage(steps.spark, build(fresh), f"{steps.root}/{name}"), target, name, mode="append")
 
 
-def _merge_dimensions(spark: SparkSession, added: DataFrame, target: str, staging: str) -> None:
+def _merge_dimensions(steps: "Steps", added: DataFrame, target: str) -> None:
+    spark, staging = steps.spark, steps.root
+
     def players() -> None:
         stored = read_table(spark, target, "players").select(
             "player_id", "nick", F.col("first_seq").alias("ingest_seq"), F.col("first_side").alias("side")
         )
-        _merge_first_seen(spark, "players", "player_id", stored, player_candidates(added),
-                          ["ingest_seq", "side"], players_table, target, staging)
+        _merge_first_seen(steps, "players", "player_id", stored, player_candidates(added),
+                          ["ingest_seq", "side"], players_table, target)
 
     def cards() -> None:
         stored = read_table(spark, target, "cards").select(
             "card_id", "name", "rarity", F.col("first_seq").alias("ingest_seq"),
             F.col("first_side").alias("side"), F.col("first_pos").alias("pos"),
         )
-        _merge_first_seen(spark, "cards", "card_id", stored, card_candidates(added),
-                          ["ingest_seq", "side", "pos"], cards_table, target, staging)
+        _merge_first_seen(steps, "cards", "card_id", stored, card_candidates(added),
+                          ["ingest_seq", "side", "pos"], cards_table, target)
 
     def decks() -> None:
         rows = _stage(spark, deck_rows(added), f"{staging}/deck_rows")

@@ -3,8 +3,10 @@ appended without rewriting other days.  Rows are made up for the test."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from deckscope.plans import merge as M
 from deckscope.plans.merge import merge_raw_batch
 from deckscope.plans.warehouse import scratch_folder
 from deckscope.sources.raw_batches import RAW_BATTLE
@@ -68,9 +70,6 @@ def test_new_battles_are_appended_without_rewriting_other_days(spark):
 
 
 def test_replayed_batch_after_a_crash_completes_exactly_once(spark, monkeypatch):
-    import pytest
-
-    from deckscope.plans import merge as M
     from deckscope.plans.warehouse import raw_path, warehouse_for
     from deckscope.sources.raw_batches import read_raw_batches
     from tests.conftest import data_dir
@@ -117,3 +116,44 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     after = read_warehouse(spark, target).participations.collect()
     assert sorted(before) == sorted(after)
     assert len(_files(day)) == 1
+
+
+@pytest.mark.parametrize("table", ["players", "cards", "decks", "deck_cards", "participations", "battles"])
+def test_a_crash_after_half_of_any_table_write_loses_nothing(spark, monkeypatch, table):
+    def late_and_early(batch):
+        days = ("20260105", "20260106", "20260107")
+        return [battle(100 * batch + i, f"{day}T1{batch}0000.000Z", side("#A", f"name {batch}", 1, [1, 2 + batch]),
+                       side(f"#B{i}", "b", 0, [3, 4 + i])) for i, day in enumerate(days)]
+
+    batches = [spark.createDataFrame(late_and_early(k), RAW_BATTLE) for k in (2, 1)]
+    target = scratch_folder(spark, "test-merge-crash")
+    M.merge_raw_batch(spark, batches[0], target, batch_key="b0")
+    writes = {name: getattr(M, name) for name in ("write_table", "write_sides", "_write_days")}
+
+    def half(df, name):
+        if name == table:
+            return df.where(F.pmod(F.xxhash64(df.columns[0]), F.lit(2)) == 0), True
+        return df, False
+
+    def crashing(real, name_of):
+        def write(df, *args, **options):
+            part, crash = half(df, name_of(args))
+            real(part, *args, **options)
+            if crash:
+                raise RuntimeError("simulated crash")
+        return write
+
+    monkeypatch.setattr(M, "write_table", crashing(writes["write_table"], lambda args: args[1]))
+    monkeypatch.setattr(M, "write_sides", crashing(writes["write_sides"], lambda args: "participations"))
+    monkeypatch.setattr(M, "_write_days", crashing(writes["_write_days"], lambda args: args[1]))
+    with pytest.raises(RuntimeError):
+        M.merge_raw_batch(spark, batches[1], target, batch_key="b1")
+    for name, real in writes.items():
+        monkeypatch.setattr(M, name, real)
+    M.merge_raw_batch(spark, batches[1], target, batch_key="b1")
+
+    once = scratch_folder(spark, "test-merge-once")
+    M.merge_raw_batch(spark, batches[0].union(batches[1]), once)
+    merged, whole = read_warehouse(spark, target), read_warehouse(spark, once)
+    for name in ("players", "battles", "decks", "cards", "deck_cards", "participations"):
+        assert sorted(merged.public(name).collect(), key=repr) == sorted(whole.public(name).collect(), key=repr), name
