@@ -92,3 +92,17 @@ FAILED_CLAN_ROSTERS_SQL = _ITEMS + _TOP + """
 SELECT DISTINCT replace(clan_tag, '#', '') AS clan FROM top WHERE clan_tag IS NOT NULL
   AND replace(clan_tag, '#', '') NOT IN (
     SELECT replace(key, '#', '') FROM api_pages WHERE status = 200 AND kind = 'clan_members')"""
+
+BATTLELOG_REFETCH_PLAN_SQL = _LOGS + r"""
+, tm AS (SELECT DISTINCT replace(key, '#', '') AS player, fetched_at, page, key, battle_id,
+                CASE WHEN regexp_full_match(t, '[0-9]{8}T[0-9]{6}\.[0-9]{3}Z') THEN try_strptime(t, '%Y%m%dT%H%M%S.%gZ')
+                     WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                     THEN try_strptime(t, '%Y-%m-%dT%H:%M:%SZ') END AS time FROM ids WHERE battle_id IS NOT NULL)
+, lg AS (SELECT player, fetched_at, page, key, list(battle_id) AS b, date_trunc('second', max(time)) AS newest,
+                date_trunc('second', min(time)) AS oldest FROM tm WHERE time IS NOT NULL GROUP BY 1, 2, 3, 4)
+, o AS (SELECT *, lag(b) OVER w AS prev, row_number() OVER (PARTITION BY player ORDER BY fetched_at DESC, page DESC, key DESC) AS back
+        FROM lg WINDOW w AS (PARTITION BY player ORDER BY fetched_at, page, key))
+, g AS (SELECT player, count(*) FILTER (prev IS NOT NULL AND NOT list_has_any(b, prev)) AS gaps FROM o GROUP BY 1)
+SELECT '#' || player AS player_tag, len(b) AS battles, newest AS newest_battle,
+       CASE WHEN len(b) > 1 THEN newest + to_seconds(25 * date_diff('second', oldest, newest) // (len(b) - 1)) END AS due_at, gaps
+FROM o JOIN g USING (player) WHERE back = 1"""
