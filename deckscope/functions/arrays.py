@@ -19,20 +19,3 @@ def sorted_pairs(ids: Column) -> Column:
             ),
         )
     )
-
-
-def combinations(ids: Column, k: int) -> Column:
-    """All k-element subsets of a sorted array of distinct values, each as a
-    sorted array.  Built by extending every (m-1)-subset with larger elements."""
-    combos = F.transform(ids, lambda x: F.array(x))
-    for _ in range(k - 1):
-        combos = F.flatten(
-            F.transform(
-                combos,
-                lambda c: F.transform(
-                    F.filter(ids, lambda y: y > F.element_at(c, -1)),
-                    lambda y: F.concat(c, F.array(y)),
-                ),
-            )
-        )
-    return combos

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.functions.arrays import combinations
 from deckscope.functions.rates import pct
 from deckscope.operators.graph import connected_components
 from deckscope.operators.pairs import deck_card_arrays
@@ -13,44 +12,33 @@ from deckscope.plans.warehouse import warehouse_for
 from deckscope.sources.warehouse_store import Warehouse
 
 SHARED_CARDS = 6
-# Decks with more distinct cards than this are matched through card postings:
-# C(12, 6) = 924 subsets is the most a deck lists.
-MAX_SUBSET_CARDS = 12
 
 
-def deck_similarity_edges(deck_cards: DataFrame, shared: int = SHARED_CARDS,
-                          max_subset_cards: int = MAX_SUBSET_CARDS) -> DataFrame:
+def card_subsets(arrays: DataFrame, size: int) -> DataFrame:
+    """deck_id, subset: every choice of ``size`` cards of each deck, as text.  One card is
+    added per step, so a row holds one subset however many cards its deck has."""
+    rows = arrays.select("deck_id", "ids", F.lit(0).alias("at"), F.lit("").alias("subset"))
+    for left in range(int(size), 0, -1):
+        # The last place that leaves enough cards for the steps to come.
+        last = F.size("ids") - (left - 1)
+        places = F.when(F.col("at") < last, F.sequence(F.col("at") + 1, last))
+        rows = rows.select("deck_id", "ids", "subset", F.explode(places).alias("at")).select(
+            "deck_id", "ids", "at", F.concat("subset", F.lit(","), F.element_at("ids", F.col("at"))).alias("subset"))
+    return rows.select("deck_id", "subset")
+
+
+def deck_similarity_edges(deck_cards: DataFrame, shared: int = SHARED_CARDS) -> DataFrame:
     """Edges linking decks that share at least ``shared`` distinct cards.
 
     Two decks share that many cards exactly when they hold a common
     ``shared``-card subset.  Each deck lists its subsets; every deck is linked to
     the smallest deck holding the same subset.  That preserves connectivity with
-    one edge per (deck, subset) instead of every pair of decks in a group.
-
-    A deck with more than ``max_subset_cards`` distinct cards would list too many
-    subsets; such decks are matched exactly through the card postings instead:
-    their cards are joined to every deck holding the same card and the shared
-    cards counted per pair."""
-    arrays = deck_card_arrays(deck_cards).withColumn("k", F.size("ids"))
-    small = arrays.where(F.col("k") <= int(max_subset_cards))
-    subsets = small.select("deck_id", F.explode(combinations(F.col("ids"), shared)).alias("subset"))
-    subsets = subsets.select("deck_id", F.array_join("subset", ",").alias("subset"))
+    one edge per (deck, subset) instead of every pair of decks in a group."""
+    subsets = card_subsets(deck_card_arrays(deck_cards), shared)
     anchor = subsets.groupBy("subset").agg(F.min("deck_id").alias("anchor"))
-    by_subset = subsets.join(anchor, "subset").where(F.col("deck_id") != F.col("anchor")).select(
+    return subsets.join(anchor, "subset").where(F.col("deck_id") != F.col("anchor")).select(
         F.col("deck_id").alias("u"), F.col("anchor").alias("v")
     )
-    big = arrays.where(F.col("k") > int(max_subset_cards)).select(F.col("deck_id").alias("u"))
-    big_cards = deck_cards.join(big.withColumnRenamed("u", "deck_id"), "deck_id", "left_semi").select(
-        F.col("deck_id").alias("u"), "card_id")
-    by_postings = (
-        big_cards.join(deck_cards.select(F.col("deck_id").alias("v"), "card_id"), "card_id")
-        .where(F.col("u") != F.col("v"))
-        .groupBy("u", "v")
-        .agg(F.count(F.lit(1)).alias("common"))
-        .where(F.col("common") >= int(shared))
-        .select("u", "v")
-    )
-    return by_subset.unionByName(by_postings)
 
 
 def deck_archetypes(wh: Warehouse, shared: int = SHARED_CARDS) -> DataFrame:
