@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +53,15 @@ def outcome_examples(wh: Warehouse, folds: int = FOLDS) -> DataFrame:
     )
 
 
-def _outcome_pipeline(max_iter: int) -> Pipeline:
+def _card_vectors(wh: Warehouse, *columns: tuple[str, str]) -> list[CountVectorizerModel]:
+    """Card lists as 0/1 vectors with one place for each card of the ``cards`` table."""
+    cards = [str(r["card_id"]) for r in wh.cards.select("card_id").orderBy("card_id").collect()]
+    return [CountVectorizerModel.from_vocabulary(cards, inputCol=c, outputCol=out, binary=True) for c, out in columns]
+
+
+def _outcome_pipeline(wh: Warehouse, max_iter: int) -> Pipeline:
     return Pipeline(stages=[
-        CountVectorizer(inputCol="own_cards", outputCol="own", binary=True),
-        CountVectorizer(inputCol="rival_cards", outputCol="rival", binary=True),
+        *_card_vectors(wh, ("own_cards", "own"), ("rival_cards", "rival")),
         VectorAssembler(inputCols=["own", "rival", "trophy_diff", "no_trophies"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
     ])
@@ -66,10 +71,12 @@ def battle_outcome_model(wh: Warehouse, folds: int = FOLDS, max_iter: int = 50)
     """Score every decided battle with a model that never saw it (cross-fitting:
     each fold is scored by a model trained on the other folds).  Columns:
     battle_id, label (team won), win_probability, prediction, fold."""
-    ex = outcome_examples(wh, folds)
+    # Every fold and every step of the fit reads the examples again.
+    ex = outcome_examples(wh, folds).checkpoint()
+    pipeline = _outcome_pipeline(wh, max_iter)
     scored = []
     for k in range(int(folds)):
-        model = _outcome_pipeline(max_iter).fit(ex.where(F.col("fold") != k))
+        model = pipeline.fit(ex.where(F.col("fold") != k))
         scored.append(model.transform(ex.where(F.col("fold") == k)))
     out = scored[0]
     for part in scored[1:]:
@@ -95,8 +102,7 @@ def deck_archetype_clusters(wh: Warehouse, k: int = 8, seed: int = SEED) -> Data
     arrays = deck_card_arrays(wh.deck_cards).select("deck_id", F.transform("ids", lambda c: c.cast("string")).alias("tokens"))
     games = wh.participations.groupBy("deck_id").agg(F.count(F.lit(1)).alias("games"))
     decks = arrays.join(games, "deck_id").withColumn("weight", F.col("games").cast("double"))
-    vec = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(decks)
-    features = vec.transform(decks)
+    features = _card_vectors(wh, ("tokens", "features"))[0].transform(decks)
     model = KMeans(k=k, seed=seed, weightCol="weight", featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select("deck_id", F.col("cluster").cast("int").alias("cluster"), "games")
 
