@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deckscope.config import APRIL_2026, Period
 from deckscope.functions.labels import arena_status
 from deckscope.functions.rates import pct, ratio, rounded_units, units_to_double
+from deckscope.operators.pairs import deck_card_arrays
 from deckscope.operators.stats import card_outcomes, deck_outcomes, period_facts
 from deckscope.plans.warehouse import warehouse_for
 from deckscope.sources.warehouse_store import Warehouse
@@ -244,11 +245,14 @@ def deck_counter_picks(wh: Warehouse, period: Period | None = APRIL_2026, min_ga
 def card_counter_matrix(wh: Warehouse, period: Period | None = APRIL_2026, min_games: int = 50) -> DataFrame:
     """Win rate of each own card against each card of the rival deck."""
     matchups = _matchup_counts(period_facts(wh, period))
-    own = wh.deck_cards
-    rival = wh.deck_cards.select(F.col("deck_id").alias("rival_deck_id"), F.col("card_id").alias("rival_card_id"))
+    arrays = deck_card_arrays(wh.deck_cards)
+    rival = arrays.select(F.col("deck_id").alias("rival_deck_id"), F.col("ids").alias("rival_ids"))
+    # The card lists travel whole; pairs of cards appear only after the last join.
     return (
-        matchups.join(own, "deck_id")
+        matchups.join(arrays, "deck_id")
         .join(rival, "rival_deck_id")
+        .select("games", "wins", "rival_ids", F.explode("ids").alias("card_id"))
+        .select("games", "wins", "card_id", F.explode("rival_ids").alias("rival_card_id"))
         .groupBy("card_id", "rival_card_id")
         .agg(F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"))
         .where(F.col("games") >= int(min_games))

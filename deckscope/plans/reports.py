@@ -73,31 +73,30 @@ def card_stats(wh: Warehouse, period: Period | None = APRIL_2026) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
+def _card_totals(wh: Warehouse, card_id: int, period: Period | None) -> DataFrame:
+    """wins, losses, total of the card's decks in one row, from counts per deck."""
+    decks = deck_outcomes(period_facts(wh, period)).join(decks_with_card(wh.deck_cards, card_id), "deck_id", "left_semi")
+    return decks.agg(
+        F.sum("wins").cast("long").alias("wins"), F.sum("losses").cast("long").alias("losses"),
+        F.coalesce(F.sum("games"), F.lit(0)).cast("long").alias("total"),
+    )
+
+
 def card_winrate(wh: Warehouse, card_id: int = REPORT_CARD, period: Period | None = APRIL_2026) -> DataFrame:
     """Outcomes of participations whose deck holds the card.  Always one row; with
     no participation, total is 0 and the other columns are null."""
-    facts = period_facts(wh, period).join(decks_with_card(wh.deck_cards, card_id), "deck_id", "left_semi")
-    agg = facts.agg(
-        F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).cast("long").alias("wins"),
-        F.sum(F.when(~F.col("is_winner"), 1).otherwise(0)).cast("long").alias("losses"),
-        F.count(F.lit(1)).alias("total"),
-    )
-    return agg.select(
+    return _card_totals(wh, card_id, period).select(
         "wins", "losses", "total", pct("wins", "total").alias("win_pct"), pct("losses", "total").alias("loss_pct")
     )
 
 
 def named_card_winrate(wh: Warehouse, card_id: int = REPORT_CARD, period: Period | None = APRIL_2026) -> DataFrame:
     """card_winrate grouped by the card's name: one row when anything matches, else none."""
-    facts = period_facts(wh, period).join(decks_with_card(wh.deck_cards, card_id), "deck_id", "left_semi")
     # The card's name: a scalar subquery over its single row (card_id is the key).
     name = wh.cards.where(F.col("card_id") == int(card_id)).select("name").scalar()
-    agg = facts.agg(
-        F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).cast("long").alias("wins"),
-        F.sum(F.when(~F.col("is_winner"), 1).otherwise(0)).cast("long").alias("losses"),
-        F.count(F.lit(1)).alias("total"),
-    ).where(F.col("total") > 0)
-    return agg.select(name.alias("name"), "wins", "losses", "total", pct("wins", "total").alias("win_pct"))
+    return _card_totals(wh, card_id, period).where(F.col("total") > 0).select(
+        name.alias("name"), "wins", "losses", "total", pct("wins", "total").alias("win_pct")
+    )
 
 
 def top_decks(wh: Warehouse, min_pct: float = 55, period: Period | None = APRIL_2026) -> DataFrame:
@@ -123,8 +122,8 @@ def combo_losses(
     """Non-winning participations whose deck holds exactly ``n`` of the listed cards
     (default: all of them).  One row, 0 when none."""
     decks = decks_with_combo(wh.deck_cards, card_ids, n)
-    losses = period_facts(wh, period).where(~F.col("is_winner")).join(decks, "deck_id", "left_semi")
-    return losses.agg(F.count(F.lit(1)).alias("losses"))
+    counts = deck_outcomes(period_facts(wh, period)).join(decks, "deck_id", "left_semi")
+    return counts.agg(F.coalesce(F.sum("losses"), F.lit(0)).cast("long").alias("losses"))
 
 
 def card_usage_vs_winrate(wh: Warehouse, period: Period | None = APRIL_2026, min_uses: int = 10) -> DataFrame:
@@ -159,19 +158,21 @@ def card_winrate_by_arena(
 ) -> DataFrame:
     """One card's results per non-null arena with at least ``min_games`` games,
     mean starting trophies and a strength label; strongest arenas (by trophies) first."""
-    facts = (
+    per_deck = (
         period_facts(wh, period)
         .where(F.col("arena").isNotNull())
-        .join(decks_with_card(wh.deck_cards, card_id), "deck_id", "left_semi")
-    )
-    per_arena = (
-        facts.groupBy("arena")
+        .groupBy("deck_id", "arena")
         .agg(
             F.count(F.lit(1)).alias("games"),
-            F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).cast("long").alias("wins"),
-            F.sum("trophies_before").cast("long").alias("trophy_sum"),
+            F.sum(F.when(F.col("is_winner"), 1).otherwise(0)).alias("wins"),
+            F.sum("trophies_before").alias("trophy_sum"),
             F.count("trophies_before").alias("trophy_n"),
         )
+    )
+    per_arena = (
+        per_deck.join(decks_with_card(wh.deck_cards, card_id), "deck_id", "left_semi")
+        .groupBy("arena")
+        .agg(*[F.sum(c).cast("long").alias(c) for c in ("games", "wins", "trophy_sum", "trophy_n")])
         .where(F.col("games") >= int(min_games))
     )
     # The card's name and rarity as scalar subqueries; an unknown card gives no rows.
