@@ -171,3 +171,14 @@ def test_archetype_winrate_by_hand(spark):
     got = G.deck_archetype_winrate_job(spark, d).collect()
     assert {(r["week_start"], r["archetype_id"]): (r["games"], r["wins"]) for r in got} == {
         k: (n, wins[k]) for k, n in games.items()}
+
+
+def test_subsets_of_small_and_large_decks(spark):
+    from itertools import combinations
+
+    from deckscope.plans.graphs import card_subsets
+
+    decks = {1: list(range(1, 15)), 2: [3, 5, 7], 3: [4, 9, 10, 20]}
+    arrays = spark.createDataFrame(list(decks.items()), "deck_id long, ids array<int>")
+    got = sorted((r.deck_id, r.subset) for r in card_subsets(arrays, 4).collect())
+    assert got == sorted((k, "".join(f",{c}" for c in x)) for k, ids in decks.items() for x in combinations(ids, 4))
