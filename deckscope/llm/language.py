@@ -5,11 +5,17 @@ what lies between its letters becomes one blank, and every piece of it is compre
 with every dictionary; the language whose dictionary leaves the fewest bytes is the
 answer, and the text is rejected if the runner-up does as well or almost so.  Short
 pieces keep a long text from becoming its own dictionary.
+
+A text of a few words can be too short for any dictionary to save a byte.  That says
+nothing against it, so it is kept, and its words decide: the language whose sample
+uses them most is the answer.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -60,14 +66,23 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
 
 
 def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """Struct of ``lang`` (``und`` for null and for text without a letter), ``score`` (0 to
-    1: half for a tie, nearer to 1 the more bytes the language saves) and ``rejected``
-    (no letter, or too narrow a margin).  Ties go to the first language by name."""
+    """Struct of ``lang`` (``und`` for null, for text without a letter and for text that no
+    dictionary shortens and no sample has a word of), ``score`` (0 to 1: half for a tie,
+    nearer to 1 the more bytes the language saves) and ``rejected`` (no letter, or too
+    narrow a margin though a dictionary shortens the text).  Ties go to the first
+    language by name."""
     names = sorted(dictionaries)
 
     @F.pandas_udf("lang string, score double, rejected boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coders = [_coder(dictionaries[name]) for name in names]
+        uses = [Counter(dictionaries[name].split()) for name in names]
+        # What a piece takes besides its own bytes when it is stored as it is.
+        frame = len(coders[0].compress(b"a")) - 1 if coders else 0
+
+        def by_words(data: bytes) -> str:
+            known = [sum(math.log1p(own[word]) for word in data.split()) for own in uses]
+            return names[known.index(max(known))] if any(known) else UNKNOWN
 
         def one(text: str | None) -> tuple[str, float, bool]:
             data = _letters(text or "")
@@ -76,6 +91,8 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
             pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
             sizes = [sum(len(coder.compress(piece)) for piece in pieces) for coder in coders]
             best = min(sizes)
+            if best >= len(data) + frame * len(pieces):
+                return by_words(data), 0.5, False
             at = sizes.index(best)
             rest = min(sizes[:at] + sizes[at + 1 :], default=2 * best)
             return names[at], rest / (rest + best), rest - best < LEAST_MARGIN * rest

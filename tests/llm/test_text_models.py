@@ -24,6 +24,14 @@ def test_language_of_held_out_texts(spark):
     assert all(r.x.lang == "und" and r.x.rejected for r in rows)
 
 
+def test_texts_too_short_to_compress_are_kept(spark):
+    dictionaries = {"de": b"der hund und das haus", "en": b"the dog and the house"}
+    docs = spark.createDataFrame([(1, "The dog."), (2, "Das Haus"), (3, "xyz"), (4, "7")], "doc_id long, text string")
+    found = docs.select("doc_id", language.language_of(F.col("text"), dictionaries).alias("x")).collect()
+    assert {r.doc_id: (r.x.lang, r.x.rejected) for r in found} == {
+        1: ("en", False), 2: ("de", False), 3: ("und", False), 4: ("und", True)}
+
+
 def test_quality_of_held_out_texts(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
     found = quality.quality_job(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out")
