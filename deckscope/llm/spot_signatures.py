@@ -2,8 +2,10 @@
 
 A signature is a common word with the next content words after it.  Running text is
 full of common words while menus and other boilerplate have few, so the set of
-signatures stands for the text proper.  Sets of very different length can't be alike,
-which settles most comparisons before any signature is looked at.
+signatures stands for the text proper.  Some content words, picked by their hashes,
+start signatures too, so tables and texts in other languages have several as well.
+Sets of very different length can't be alike, which settles most comparisons before any
+signature is looked at.
 """
 
 from __future__ import annotations
@@ -31,16 +33,29 @@ CHAIN_WORDS = 2
 _ANCHOR_HASHES = np.unique(split_words(pa.array([" ".join(ANCHORS)])).hashes)
 
 
+def _picked(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Content words that start a chain: those whose hash is above neither neighbour's.
+    Only words with a whole chain after them count, so every text with such a word has
+    a pick, and an edit changes no picks but those beside it."""
+    able = np.zeros(len(hashes), bool)
+    able[:-CHAIN_WORDS] = owner[CHAIN_WORDS:] == owner[:-CHAIN_WORDS]
+    rank = np.where(able, hashes, np.iinfo(np.uint64).max)
+    able[1:] &= rank[1:] <= rank[:-1]
+    able[:-1] &= rank[:-1] <= rank[1:]
+    return able
+
+
 def signature_sets(texts: pa.Array) -> list[np.ndarray]:
     """Ascending signature hashes of every text.  Case (A-Z) and punctuation don't count.
-    A text without any chain has one signature of all its words, or none if it has no
-    words, so equal texts always have equal sets."""
+    In a text without any chain every run of as many words is a signature, common or
+    not; a shorter text has one of all its words, or none if it has no words."""
     words = split_words(texts, punctuation=False)
     owner = words.owner()
     common = np.isin(words.hashes, _ANCHOR_HASHES)
     content = np.flatnonzero(~common)
-    anchors = np.flatnonzero(common)
-    at = np.searchsorted(content, anchors)
+    anchors = np.sort(np.concatenate(
+        [np.flatnonzero(common), content[_picked(words.hashes[content], owner[content])]]))
+    at = np.searchsorted(content, anchors, side="right")
     whole = at + CHAIN_WORDS <= len(content)
     anchors, at = anchors[whole], at[whole]
     within = owner[content[at + CHAIN_WORDS - 1]] == owner[anchors] if len(at) else np.zeros(0, bool)
@@ -55,7 +70,8 @@ def signature_sets(texts: pa.Array) -> list[np.ndarray]:
         own = np.unique(value[bounds[k] : bounds[k + 1]])
         a, b = words.first[k], words.first[k + 1]
         if not len(own) and b > a:
-            own = (window_hashes(words.hashes[a:b], b - a) >> np.uint64(32)).astype(np.uint32)
+            runs = window_hashes(words.hashes[a:b], min(CHAIN_WORDS + 1, b - a))
+            own = np.unique((runs >> np.uint64(32)).astype(np.uint32))
         sets.append(own)
     return sets
 

@@ -62,6 +62,17 @@ def test_fingerprints_follow_the_text(spark):
     assert [r.edited_sha256 for r in got] == [r.h for r in want.orderBy("i").collect()]
 
 
+@pytest.mark.parametrize("text", [
+    "name | price | stock | colour | weight | height | width | depth | origin | maker | year | code",
+    "kissa istuu ikkunalla katsoo lintuja jotka lentävät metsän yli kohti järveä illan tullen",
+    "of the of the in the of a in the on the by the of the to a",
+])
+def test_texts_without_chains_keep_some_likeness_when_edited(text):
+    one, edited, other = spot_signatures.signature_sets(pa.array([text, text + " added", "quite different words stand here instead"]))
+    assert len(one) > 2 and 0.5 < spot_signatures.likeness(one, edited)
+    assert spot_signatures.likeness(one, other) == 0
+
+
 @pytest.mark.parametrize("text, spans", [
     ("mail a.b@c.de, or @x.y@z.org", ["email:5:13", "email:19:28"]),
     ("at 10.0.0.255 not 10.0.0.256", ["ip:3:13"]),
