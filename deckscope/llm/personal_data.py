@@ -39,6 +39,11 @@ _LOOSE = (
     ("card", re.compile(r"[0-9]{4}-?[0-9]{4}-?[0-9]{4}-?[0-9]{2,7}")),
     ("phone", re.compile(r"\(?[0-9]{2,5}\)?(?:[-./]?[0-9]{2,5}){2,4}")),
 )
+# The same for numbers written in groups with single blanks between them.
+_END = r"(?=[.,;:!?\"'<>]*+(?![^\t-\r ]))"
+_SPACED_CARD = re.compile(r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{2,7}" + _END)
+_SPACED_PHONE = re.compile(
+    r"\(?[0-9]{2,5}\)?[-./ ]?[0-9]{2,5}(?:(?: [0-9]{2,8}){1,3}|(?:[-./]?[0-9]{2,5}){1,3})" + _END)
 _FOUND = "array<struct<start: int, kind: int, end: int>>"
 _MENTIONS = "array<struct<kind: int, start: int, end: int, value: string, patterns: array<string>>>"
 
@@ -86,6 +91,19 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [" ".join(before[i:]) + " _" for i in range(len(before))] + [f"_ {x}" for x in after]
 
 
+def _loose_span(text: str, start: int, end: int, limit: int) -> tuple[int, int] | None:
+    """Kind and end of the identifier of loose form that begins with the token start:end
+    and lies before ``limit``.  A token that is a phone number by itself doesn't take in the numbers after it."""
+    if m := _SPACED_CARD.match(text, start, limit):
+        return 2, m.end()
+    for kind, (_, form) in enumerate(_LOOSE):
+        if form.fullmatch(text, start, end):
+            return kind, end
+    if m := _SPACED_PHONE.match(text, start, limit):
+        return 3, m.end()
+    return None
+
+
 def _mentions(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, str, list[str]]]:
     """The standard spans (kind as it is) and the loose ones (kind below 0: -1 - kind)
     with their value and patterns."""
@@ -93,17 +111,17 @@ def _mentions(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[in
         yield kind, start, end, text[start:end].lower(), _patterns(text, start, end)
     taken = iter(spans)
     span = next(taken, None)
+    free = 0
     for m in _TOKEN.finditer(text):
         while span and span[2] <= m.start():
             span = next(taken, None)
-        if span and span[0] < m.end() or len(m[0]) > 100:
+        if m.start() < free or span and span[0] < m.end() or len(m[0]) > 100:
             continue
         core = m[0].strip(".,;:!?\"'<>")
         start = m.start() + m[0].find(core)
-        for kind, form in enumerate(form for _, form in _LOOSE):
-            if form.fullmatch(core):
-                yield -1 - kind, start, start + len(core), core.lower(), _patterns(text, start, start + len(core))
-                break
+        if found := _loose_span(text, start, start + len(core), span[0] if span else len(text)):
+            kind, free = found
+            yield -1 - kind, start, free, text[start:free].lower(), _patterns(text, start, free)
 
 
 def span_text(spans: list[tuple[int, int, int]]) -> str:

@@ -87,12 +87,26 @@ def test_standard_identifiers(text, spans):
 
 def test_contexts_add_identifiers_and_masking_removes_them(spark):
     # Made-up phone numbers: the standard ones teach the context of the last.
-    rows = [(i, f"w{i} reach me at phone +1 212 555 01{i:02} v{i}", i) for i in range(12)] + [(50, "my phone 212-555-0199 again", 3), (51, None, 0)]
+    rows = [(i, f"w{i} reach me at phone +1 212 555 01{i:02} v{i}", i) for i in range(12)] + [(50, "my phone 212-555-0199 again", 3), (51, None, 0),
+        (52, "my phone (212) 555-0199 again", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
-    assert len(found) == 14 and found[50].n_phone == 0 and found[50].spans == "phone:9:21" and found[51].spans == ""
+    assert len(found) == 15 and found[50].n_phone == 0 and found[50].spans == "phone:9:21" and found[51].spans == ""
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
-    assert masked[50] == "my phone <phone> again" and masked[51] is None
+    assert masked[50] == masked[52] == "my phone <phone> again" and masked[51] is None
+
+
+@pytest.mark.parametrize("text, value, before", [
+    ("my phone 212 555 0199, again", "212 555 0199", "phone _"),
+    ("my phone (212) 555-0199 24 hours", "(212) 555-0199", "phone _"),
+    ("my phone 555-0199 24 hours", "555-0199", "phone _"),
+    ("my phone 01 23 45 67 89", "01 23 45 67 89", "phone _"),
+    ("my card 4111 1111 1111 1112.", "4111 1111 1111 1112", "card _"),
+])
+def test_numbers_with_blanks_are_one_candidate(text, value, before):
+    # The numbers are made up for the test.
+    (kind, start, end, found, patterns), = personal_data._mentions(text, personal_data.standard_spans(text))
+    assert personal_data.KINDS[-1 - kind] in text and text[start:end] == found == value and patterns[0] == "my " + before
 
 
 def test_url_rules(spark):
