@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deckscope.llm.staging import numbered
+
 # Weights at the start and the end of training, dealt to the sources in name order
 # and repeated; over the whole run they amount to 5, 2 and 1.
 RAMPS = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
@@ -69,19 +71,19 @@ def training_time(share: Column, tilt: Column) -> Column:
     return F.when(F.abs(tilt) < 1e-9, share).otherwise(2 * share / (sum_ + root))
 
 
-def plan_mix(docs: DataFrame, ramps=RAMPS, volume: float = VOLUME) -> DataFrame:
+def plan_mix(docs: DataFrame, ramps=RAMPS, volume: float = VOLUME, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: its size, its source's size and target, the words taken
     from it with repeats counted, and the training positions (0 to 1) of its first and
     second use, null where it is not used.
 
-    Needs doc_id, text and source; other columns are ignored.  Null or blank texts have
+    Needs doc_id, text and source; other columns are ignored but for those to keep.  Null or blank texts have
     size 0 and are never taken; a null source is a source of its own, the last in order.
     Documents are used in the order of a hash of doc_id, so reruns agree.  An empty
     table gives an empty plan.
     """
     key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source"))
     sizes = docs.select("doc_id", "source", key.alias("source_key"), n_words(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id").alias("turn")).checkpoint()
+                        F.xxhash64("doc_id").alias("turn"), *keep).checkpoint()
     slots = sizes.count() // SLOT_ROWS + 1
     sizes = sizes.withColumn("slot", F.floor((F.col("turn") / 2.0**64 + 0.5) * slots))
     before_slot = Window.partitionBy("source_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -90,7 +92,7 @@ def plan_mix(docs: DataFrame, ramps=RAMPS, volume: float = VOLUME) -> DataFrame:
         .select("source_key", "slot", F.coalesce(F.sum("slot_size").over(before_slot), F.lit(0)).alias("offset"))
         .join(source_targets(sizes, ramps, volume), "source_key")
     )
-    in_slot = Window.partitionBy("source_key", "slot").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_slot = Window.partitionBy("source_key", "slot").orderBy("turn", "doc_id", *keep).rowsBetween(Window.unboundedPreceding, 0)
     rows = (
         sizes.withColumn("upto", F.sum("size").over(in_slot))
         .join(offsets, ["source_key", "slot"])
@@ -112,7 +114,7 @@ def plan_mix(docs: DataFrame, ramps=RAMPS, volume: float = VOLUME) -> DataFrame:
         "doc_id", "source", "size", "source_size", "target",
         (F.col("first_taken") + F.col("second_taken")).alias("taken"), "first_taken", "second_taken",
         position(F.col("before"), "first_taken").alias("position"),
-        position(again, "second_taken").alias("second_position"),
+        position(again, "second_taken").alias("second_position"), *keep,
     )
 
 
@@ -123,11 +125,12 @@ def mix_plan_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents as training reads them: one row per use, range-sorted by position,
-    with the words taken from that use.  A document used twice has two rows."""
+    with the words taken from that use.  A document used twice has two rows.  Rows may
+    repeat; each is a document of its own."""
     use = F.explode(F.filter(F.array(
         F.struct(F.col("position"), F.col("first_taken").alias("taken")),
         F.struct(F.col("second_position").alias("position"), F.col("second_taken").alias("taken")),
     ), lambda x: x["taken"] > 0))
-    uses = plan_mix(docs).select("doc_id", use.alias("use")).select("doc_id", "use.*")
-    own = docs.drop("position", "taken")
-    return own.join(uses, "doc_id").orderBy("position", "doc_id")
+    rows = numbered(docs.drop("position", "taken"), "_row")
+    uses = plan_mix(rows, keep=("_row",)).select("_row", use.alias("use")).select("_row", "use.*")
+    return rows.join(uses, "_row").drop("_row").orderBy("position", "doc_id")

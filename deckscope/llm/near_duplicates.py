@@ -168,6 +168,7 @@ def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that repeat, nearly or exactly, one with a smaller id."""
+    """The documents without those that repeat, nearly or exactly, one with a smaller id.
+    A doc_id stands for one document: of rows that share it one remains at most."""
     repeats = group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.llm.staging import staged
+from deckscope.llm.staging import numbered, staged
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -212,9 +212,11 @@ def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """All documents, with every span replaced by its kind in angle brackets; overlapping
-    spans become one.  n_chars, where present, follows the new text."""
-    spans = find_personal_data(docs).where("spans != ''").select("doc_id", F.col("spans").alias("found_spans"))
-    joined = docs.join(spans, "doc_id", "left")
+    spans become one.  n_chars, where present, follows the new text.  Rows may repeat."""
+    rows = numbered(docs, "_row")
+    spans = find_personal_data(rows.select(F.col("_row").alias("doc_id"), "text")).where("spans != ''")
+    joined = rows.join(spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("found_spans")),
+                       "_row", "left")
     text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(
         F.pandas_udf(_masked, "string")("text", "found_spans"))
     masked = joined.withColumn("text", text)

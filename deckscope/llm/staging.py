@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckscope.config import shared_folder
 
@@ -16,3 +17,8 @@ def staged(table: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def numbered(table: DataFrame, name: str) -> DataFrame:
+    """The staged rows with a number of their own each, which tells repeated rows apart."""
+    return staged(table.withColumn(name, F.monotonically_increasing_id()))

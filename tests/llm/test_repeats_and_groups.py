@@ -5,7 +5,9 @@ import random
 
 from deckscope.llm.components import components
 from deckscope.llm.decontamination import drop_contaminated, find_contaminated
+from deckscope.llm.mixing import training_order
 from deckscope.llm.near_duplicates import group_near_duplicates, keep_one_per_group
+from deckscope.llm.personal_data import mask_personal_data
 from deckscope.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, component_id string"  # an extra column with a clashing name
@@ -48,6 +50,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_repeated_rows_stay_as_many_as_they_are_until_one_is_kept(spark):
+    # The address is made up for the test.
+    rows = [(1, "write to some.one@example.com today", "a")] * 3 + [(1, "another text of id one", "a"), (2, "plain words only here", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = sorted(r.text for r in mask_personal_data(docs).collect())
+    assert masked == ["another text of id one", "plain words only here"] + ["write to <email> today"] * 3
+    uses = training_order(docs).collect()
+    assert sum(r.taken for r in uses) == int(1.5 * sum(len(text.split()) for _, text, _ in rows))
+    assert len(uses) <= 2 * len(rows)
+    assert sorted(r.doc_id for r in keep_one_per_group(docs).collect()) == [1, 2]
+
+
 def test_repeated_passages_match_brute_force(spark):
     rows = _texts()
     starts = {}
