@@ -70,7 +70,8 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
     dictionary shortens and no sample has a word of), ``score`` (0 to 1: half for a tie,
     nearer to 1 the more bytes the language saves) and ``rejected`` (no letter, or too
     narrow a margin though a dictionary shortens the text).  Ties go to the first
-    language by name."""
+    language by name.  Without dictionaries every text is ``und``, and those with letters
+    are not rejected."""
     names = sorted(dictionaries)
 
     @F.pandas_udf("lang string, score double, rejected boolean")
@@ -87,7 +88,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
         def one(text: str | None) -> tuple[str, float, bool]:
             data = _letters(text or "")
             if not data or not coders:
-                return UNKNOWN, 0.0, True
+                return UNKNOWN, 0.0, not data
             pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
             sizes = [sum(len(coder.compress(piece)) for piece in pieces) for coder in coders]
             best = min(sizes)
@@ -119,6 +120,7 @@ def language_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is clear; their columns stay as they are."""
+    """The documents whose language is clear; their columns stay as they are.  If none has
+    a label to learn from, all documents with letters are kept."""
     dictionaries = learn_dictionaries(docs)
     return docs.where(~language_of(F.col("text"), dictionaries)["rejected"])

@@ -32,6 +32,11 @@ def test_texts_too_short_to_compress_are_kept(spark):
         1: ("en", False), 2: ("de", False), 3: ("und", False), 4: ("und", True)}
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "The dog.", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language.keep_identified(docs).collect()] == [1]
+
+
 def test_quality_of_held_out_texts(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
     found = quality.quality_job(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out")
