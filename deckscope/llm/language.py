@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The sample behind a dictionary: one labelled text from each of so many hash buckets
-# of doc_id, and so many characters of each.
+# of doc_id, and so many characters of each, from a place that differs between texts so
+# that a header they share doesn't fill the dictionary.
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 1000
 PIECE_BYTES = 2048
@@ -52,10 +53,12 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     Rows without text or language are left out.  The result is bounded by the number
     of languages: each holds ``SAMPLE_TEXTS * SAMPLE_CHARS`` characters at most."""
     turn = F.xxhash64("doc_id")
+    places = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("place")), places).cast("int") + 1
     rows = (
         labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
         .select("lang", F.pmod(turn, F.lit(SAMPLE_TEXTS)).alias("bucket"), turn.alias("turn"),
-                F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+                F.col("text").substr(start, F.lit(SAMPLE_CHARS)).alias("text"))
         .groupBy("lang", "bucket").agg(F.min_by("text", "turn").alias("text"))
         .orderBy("lang", "bucket").collect()
     )

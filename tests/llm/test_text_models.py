@@ -37,6 +37,13 @@ def test_documents_without_any_label_are_kept(spark):
     assert [r.doc_id for r in language.keep_identified(docs).collect()] == [1]
 
 
+def test_a_shared_header_does_not_fill_the_dictionary(spark):
+    header, body = "shared header words " * 60, "proper text of the document " * 200
+    docs = spark.createDataFrame([(i, header + body, "en") for i in range(40)], "doc_id long, text string, lang string")
+    words = language.learn_dictionaries(docs)["en"].split()
+    assert words.count(b"proper") > words.count(b"header")
+
+
 def test_quality_of_held_out_texts(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
     found = quality.quality_job(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out")
