@@ -27,8 +27,9 @@ from deckscope.llm.words import byte_window_hashes, mix, numbers, planes, slices
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
+# Texts whose different words are scored together, and the letters scored at once.
 SLICE_BYTES = 1 << 23
-_CELLS = 1 << 21
+_CELLS = 1 << 18
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -41,13 +42,20 @@ def _trains(ids: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(str(i).encode()) % 7 != 2 for i in ids.tolist()], bool)
 
 
-def _different_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _different_words(texts: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The different words of some texts, the number of each word of every text among
     them, and the bounds of the texts' words."""
-    words = split_words(texts)
-    _, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-    data = words.data.tobytes().translate(_LOWER)
-    return [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())], number, words.first
+    spelled, hashes, places, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for part in slices(texts, "text"):
+        words = split_words(part.column("text"))
+        own, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data = words.data.tobytes().translate(_LOWER)
+        places.append(number + len(spelled))
+        spelled += [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
+        hashes.append(own)
+        counts.append(np.diff(words.first))
+    _, first, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    return [spelled[i] for i in first.tolist()], number[np.concatenate(places)], np.cumsum(np.concatenate(counts))
 
 
 def learn_piece_scores(docs: DataFrame, vocabulary: bytes) -> dict[str, float]:
@@ -60,7 +68,7 @@ def learn_piece_scores(docs: DataFrame, vocabulary: bytes) -> dict[str, float]:
         total = np.zeros(tokenizer.get_piece_size() + 1, np.int64)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                words, number, _ = _different_words(part.column("text"))
+                words, number, _ = _different_words(part)
                 times = np.bincount(number, minlength=len(words))
                 pieces = tokenizer.encode([x.decode("utf-8", "replace") for x in words], num_threads=1)
                 lengths = np.array([len(x) for x in pieces], np.int64)
@@ -145,7 +153,7 @@ def text_likelihood(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
         pieces = Pieces(scores)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                words, number, first = _different_words(part.column("text"))
+                words, number, first = _different_words(part)
                 total = np.concatenate([[0.0], np.cumsum(pieces.likelihoods(words)[number])])
                 found = (total[first[1:]] - total[first[:-1]] + pieces.end) / math.log(10)
                 yield pa.RecordBatch.from_arrays(
@@ -164,7 +172,7 @@ def _uses(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", SLICE_BYTES):
+            for rows in slices(batch, "text", 1 << 21):
                 words = split_words(rows.column("text"))
                 ids = np.asarray(rows.column("doc_id"))
                 hashes, number = np.unique(words.hashes, return_inverse=True)
@@ -177,8 +185,9 @@ def _uses(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 out = []
                 for a, b in zip(first, [*first[1:], len(word)]):
                     own, holders = np.unique(word[a:b], return_counts=True)
-                    out.append((int(part[word[a]]), ids.tobytes(), hashes[own].tobytes(), planes(holders),
-                                planes(doc[a:b]), planes(times[a:b])))
+                    using, at = np.unique(doc[a:b], return_inverse=True)
+                    out.append((int(part[word[a]]), ids[using].tobytes(), hashes[own].tobytes(), planes(holders),
+                                planes(at), planes(times[a:b])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[k] for x in out], pa.binary() if k else pa.int32()) for k in range(6)],
                     [x.split()[0] for x in _USES.split(", ")])
@@ -250,7 +259,8 @@ def score_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     Words are folded to lower case (A-Z).  ``n_tokens`` counts the words and the end,
     ``n_known`` those seen in training, ``train_tokens`` all training tokens.  Null texts
-    are empty.  Needs a unique doc_id and text; other columns are ignored.
+    are empty.  Needs a unique doc_id and text (rows that share one count as one text of
+    the word model); other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     scored = text_likelihood(docs, learn_piece_scores(docs, vocabulary))
