@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckscope.llm.staging import numbered
-
 # Weights at the start and the end of training, dealt to the sources in name order
 # and repeated; over the whole run they amount to 5, 2 and 1.
 RAMPS = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
@@ -78,23 +76,25 @@ def plan_mix(docs: DataFrame, ramps=RAMPS, volume: float = VOLUME, keep: tuple[s
 
     Needs doc_id, text and source; other columns are ignored but for those to keep.  Null or blank texts have
     size 0 and are never taken; a null source is a source of its own, the last in order.
-    Documents are used in the order of a hash of doc_id, so reruns agree.  An empty
-    table gives an empty plan.
+    Documents are used in the order of a hash of doc_id, rows that share one in the order
+    of their text, so reruns agree.  An empty table gives an empty plan.
     """
     key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source"))
-    sizes = docs.select("doc_id", "source", key.alias("source_key"), n_words(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id").alias("turn"), *keep).checkpoint()
+    rows = docs.select("doc_id", "source", key.alias("source_key"), n_words(F.col("text")).alias("size"),
+                       F.xxhash64("doc_id").alias("turn"), F.xxhash64("text").alias("text_turn"), *keep)
+    sizes = rows.drop(*keep).checkpoint()
     slots = sizes.count() // SLOT_ROWS + 1
-    sizes = sizes.withColumn("slot", F.floor((F.col("turn") / 2.0**64 + 0.5) * slots))
+    slot = F.floor((F.col("turn") / 2.0**64 + 0.5) * slots)
+    sizes, rows = sizes.withColumn("slot", slot), (rows if keep else sizes).withColumn("slot", slot)
     before_slot = Window.partitionBy("source_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sizes.groupBy("source_key", "slot").agg(F.sum("size").alias("slot_size"))
         .select("source_key", "slot", F.coalesce(F.sum("slot_size").over(before_slot), F.lit(0)).alias("offset"))
         .join(source_targets(sizes, ramps, volume), "source_key")
     )
-    in_slot = Window.partitionBy("source_key", "slot").orderBy("turn", "doc_id", *keep).rowsBetween(Window.unboundedPreceding, 0)
+    in_slot = Window.partitionBy("source_key", "slot").orderBy("turn", "doc_id", "text_turn").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
-        sizes.withColumn("upto", F.sum("size").over(in_slot))
+        rows.withColumn("upto", F.sum("size").over(in_slot))
         .join(offsets, ["source_key", "slot"])
         .withColumn("before", F.col("offset") + F.col("upto") - F.col("size"))
         .withColumn("demand", F.floor("target"))
@@ -126,11 +126,11 @@ def mix_plan_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents as training reads them: one row per use, range-sorted by position,
     with the words taken from that use.  A document used twice has two rows.  Rows may
-    repeat; each is a document of its own."""
+    repeat; each is a document of its own.  Columns named position or taken are replaced."""
     use = F.explode(F.filter(F.array(
         F.struct(F.col("position"), F.col("first_taken").alias("taken")),
         F.struct(F.col("second_position").alias("position"), F.col("second_taken").alias("taken")),
     ), lambda x: x["taken"] > 0))
-    rows = numbered(docs.drop("position", "taken"), "_row")
-    uses = plan_mix(rows, keep=("_row",)).select("_row", use.alias("use")).select("_row", "use.*")
-    return rows.join(uses, "_row").drop("_row").orderBy("position", "doc_id")
+    whole = F.struct(*[F.col(c) for c in docs.columns if c not in ("position", "taken")])
+    rows = docs.select("doc_id", "text", "source", whole.alias("whole"))
+    return plan_mix(rows, keep=("whole",)).select("whole", use.alias("use")).select("whole.*", "use.*").orderBy("position", "doc_id")

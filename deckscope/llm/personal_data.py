@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,8 @@ from deckscope.llm.staging import numbered, staged
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
+# Reliable patterns that every masking task holds; if there are more, spans are joined.
+MOST_PATTERNS = 200_000
 # Different seeds that a pattern must surround, and the score it must reach.
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
@@ -170,16 +172,24 @@ def _joined(spans: Column) -> Column:
         ":", F.element_at(names, x["kind"] + 1), x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
+def _scanned(docs: DataFrame) -> DataFrame:
+    scan = F.pandas_udf(_scan, f"base {_FOUND}, base_sha256 string, mentions {_MENTIONS}")
+    return docs.select("doc_id", scan("text").alias("x")).select("doc_id", "x.*")
+
+
+def _by_pattern(scanned: DataFrame) -> DataFrame:
+    mentions = scanned.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
+    return mentions.select("doc_id", "kind", "start", "end", "value", F.explode("patterns").alias("pattern"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document the counts of each kind in standard form, a checksum of those spans,
     all spans including those found by context, and how many the context added.
 
     Needs a unique doc_id and text; other columns are ignored.  A null text is empty.
     """
-    scan = F.pandas_udf(_scan, f"base {_FOUND}, base_sha256 string, mentions {_MENTIONS}")
-    scanned = staged(docs.select("doc_id", scan("text").alias("x")).select("doc_id", "x.*"))
-    mentions = scanned.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    by_pattern = mentions.select("doc_id", "kind", "start", "end", "value", F.explode("patterns").alias("pattern"))
+    scanned = staged(_scanned(docs))
+    by_pattern = _by_pattern(scanned)
     loose = by_pattern.where("kind < 0").withColumn("kind", -1 - F.col("kind"))
     added = (
         loose.join(reliable_patterns(by_pattern), ["pattern", "kind"]).groupBy("doc_id")
@@ -198,29 +208,52 @@ def personal_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def mask(text: str, listed: str) -> str:
-        out, free = [], 0
-        for kind, start, end in (x.split(":") for x in listed.split(",")):
-            if int(end) > free:
-                out += [text[free : int(start)], f"<{kind}>"] if int(start) >= free else []
-                free = int(end)
-        return "".join(out) + text[free:]
+def _mask(text: str, spans: list[tuple[int, int, int]]) -> str:
+    out, free = [], 0
+    for start, kind, end in spans:
+        if end > free:
+            out += [text[free:start], f"<{KINDS[kind]}>"] if start >= free else []
+            free = end
+    return "".join(out) + text[free:]
+
+
+def _masked_by(patterns: frozenset[tuple[str, int]]) -> Callable[[pd.Series], pd.Series]:
+    """Masks texts, given the reliable patterns and the kind that each points out."""
+
+    def mask(text: str | None) -> str | None:
+        if not text:
+            return text
+        spans = standard_spans(text)
+        if patterns:
+            spans = sorted({*spans, *((start, -1 - kind, end) for kind, start, end, _, around in _mentions(text, spans)
+                                      if kind < 0 and any((x, -1 - kind) in patterns for x in around))})
+        return _mask(text, spans) if spans else text
+
+    return lambda texts: pd.Series([mask(x) for x in texts], dtype=object)
+
 
-    return pd.Series([mask(t, s) if t and s else t for t, s in zip(texts, spans)], dtype=object)
+def _masked_at(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    found = ([(int(a), KINDS.index(k), int(b)) for k, a, b in (x.split(":") for x in (s or "").split(",") if x)] for s in spans)
+    return pd.Series([_mask(t, s) if s else t for t, s in zip(texts, found)], dtype=object)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """All documents, with every span replaced by its kind in angle brackets; overlapping
-    spans become one.  n_chars, where present, follows the new text.  Rows may repeat."""
-    rows = numbered(docs, "_row")
-    spans = find_personal_data(rows.select(F.col("_row").alias("doc_id"), "text")).where("spans != ''")
-    joined = rows.join(spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("found_spans")),
-                       "_row", "left")
-    text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(
-        F.pandas_udf(_masked, "string")("text", "found_spans"))
-    masked = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("found_spans").isNull(), F.col("n_chars")).otherwise(
-            F.length("text").cast("long")))
-    return masked.select(*docs.columns)
+    spans become one.  n_chars, where present, follows the new text.  Rows may repeat, and
+    other columns stay as they are.
+
+    The texts are read twice, to learn the patterns and to mask.  Only if the patterns are too many to
+    send to every task, the spans are found by document and joined to the texts."""
+    texts = docs.select(F.lit(0).alias("doc_id"), "text")
+    found = reliable_patterns(_by_pattern(_scanned(texts))).limit(MOST_PATTERNS + 1).collect()
+    whole = docs.select(F.struct("*").alias("whole"), F.col("text"))
+    if len(found) <= MOST_PATTERNS:
+        masked = whole.withColumn("masked", F.pandas_udf(_masked_by(frozenset(map(tuple, found))), "string")("text"))
+    else:
+        rows = numbered(whole, "row")
+        spans = find_personal_data(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "spans")
+        masked = rows.join(spans, "row").withColumn("masked", F.pandas_udf(_masked_at, "string")("text", "spans"))
+    changed = {"text": F.col("masked"), "n_chars": F.when(
+        F.col("masked") == F.col("text"), F.col("whole.n_chars") if "n_chars" in docs.columns else None).otherwise(
+        F.length("masked").cast("long"))}
+    return masked.select(*[changed.get(c, F.col("whole")[c]).alias(c) for c in docs.columns])
