@@ -1,19 +1,23 @@
 """Turns a raw text corpus into an ordered training mix.
 
-Each stage reads what the one before it wrote, so a run that stops can be taken up at
-the last finished table.
+Each stage reads what the one before it wrote.  Once it has written its own table, the
+tables it no longer needs are deleted; the last one stays.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deckscope.config import shared_folder
 from deckscope.llm.decontamination import drop_contaminated
 from deckscope.llm.language import keep_identified
 from deckscope.llm.mixing import training_order
 from deckscope.llm.near_duplicates import keep_one_per_group
 from deckscope.llm.personal_data import mask_personal_data
-from deckscope.llm.staging import staged
+from deckscope.llm.staging import passing
+from deckscope.sources.files import remove_own
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +57,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the documents table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    last = None
+    for name, stage in STAGES:
+        path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+        with passing(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if last:
+            remove_own(spark, last)
+        last = path
     return docs
