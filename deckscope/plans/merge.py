@@ -161,10 +161,13 @@ def merge_raw_batch(spark: SparkSession, raw: DataFrame, target: str, tables: bo
     fresh = steps.done("fresh") or (not steps.done("merging") and not files.exists(spark, sides_path(target)))
     if fresh:
         # First batch of a new warehouse: the incoming sides are the merged state.
+        # They are put in place last, so a warehouse that has them is whole.
         steps.run("fresh", lambda: None)
-        steps.run("fresh-sides", lambda: write_sides(incoming, sides_path(target)))
         if tables:
             steps.run("fresh-tables", lambda: write_tables(derived_tables(incoming), target))
+        if not files.exists(spark, sides_path(target)):
+            write_sides(incoming, f"{staging}/sides", days="static")
+            files.rename(spark, f"{staging}/sides", sides_path(target))
         return MergeResult(added=incoming, removed=empty)
     steps.run("merging", lambda: None)
     # The days a batch touches: at most one row per calendar day.

@@ -2,11 +2,12 @@
 
 The raw batches are streamed twice: once to quarantine rows that cannot be
 loaded, once to validate, keep the earliest arrival of each battle id and
-unpivot into battle sides.  The sides are written once, partitioned by day, as
-the ``participations`` table, which is also the state later merges compare
-against.  The other tables are then projected from it, parents first (players,
-battles, decks, cards, then deck_cards).  Only the deduplication and the
-per-key first-seen aggregations shuffle.
+unpivot into battle sides.  The sides are written once, partitioned by day; the
+other tables are projected from them, parents first (players, battles, decks,
+cards, then deck_cards).  Last, the sides take their place as the
+``participations`` table, the state later merges compare against: a warehouse
+that has it is whole, and a load that stopped earlier is simply repeated.  Only
+the deduplication and the per-key first-seen aggregations shuffle.
 """
 
 from __future__ import annotations
@@ -71,7 +72,8 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str, replace: bo
 
     A warehouse that is there already takes the battles in as a further batch, so
     loading the same input again changes nothing and a load split into several runs
-    ends in the tables of one.  With ``replace`` the input becomes the whole content.
+    ends in the tables of one.  With ``replace`` the input becomes the whole content; if
+    that stops midway in a warehouse with content, it must be repeated with ``replace``.
     ``participations`` keeps every loaded side, so batches can be merged exactly."""
     if not replace and files.exists(spark, sides_path(target)):
         from deckscope.plans.merge import merge_raw_batch
@@ -81,8 +83,14 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str, replace: bo
     # The quarantine and the load each stream the raw batches once.  Caching the
     # validated rows instead would hold wide nested batches in executor memory.
     write_table(battle_rejects(checked_battles(raw)), target, "rejects")
-    sides = stage_sides(spark, raw, sides_path(target))
+    staging = f"{target.rstrip('/')}/_sides/{uuid.uuid4().hex}"
+    sides = stage_sides(spark, raw, staging)
     write_tables(derived_tables(sides), target)
+    if files.exists(spark, sides_path(target)):
+        write_sides(sides, sides_path(target), days="static")
+        files.remove_own(spark, staging)
+    else:
+        files.rename(spark, staging, sides_path(target))
     return read_warehouse(spark, target)
 
 

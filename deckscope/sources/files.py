@@ -29,6 +29,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    fs, p = _fs_and_path(spark, source)
+    if not fs.rename(p, _fs_and_path(spark, target)[1]):
+        raise OSError(f"can't rename {source} to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckscope.plans.collection import API_TABLE, RAW_FILE_ROWS
 from deckscope.plans.merge import Steps, merge_raw_batch
 from deckscope.plans.warehouse import raw_path, scratch_folder, table_counts
+from deckscope.sources.raw_batches import RAW_BATTLE
 from deckscope.sources.warehouse_store import TABLES, read_warehouse
 from deckscope.streaming import aggregates as A
 from deckscope.streaming.dedup import ID_COLUMNS, distinct_logged_battles, distinct_raw_battles
@@ -94,7 +95,7 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, raw_path(data_dir), max_files_per_trigger=1)
+    return parquet_stream(spark, raw_path(data_dir), RAW_BATTLE, max_files_per_trigger=1)
 
 
 def stream_dedup_battles_job(spark: SparkSession, data_dir: str) -> DataFrame:
