@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,7 +141,7 @@ def _search(ids: pa.Array, items: list[np.ndarray], pairs: np.ndarray, terms: np
         least = np.ones(len(items), np.int64)
         width = max(1, CELLS // (len(terms) + len(pairs) + len(items)))
         for batch in batches:
-            for part in slices(batch.filter(pa.compute.is_valid(batch.column("doc_id"))), "text"):
+            for part in slices(batch.filter(pc.is_valid(batch.column("doc_id"))), "text"):
                 words = split_words(part.column("text"), punctuation=False)
                 own = np.asarray(part.column("doc_id"))
                 text, term, times = _counts(words, terms)

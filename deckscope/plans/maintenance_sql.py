@@ -67,3 +67,27 @@ UNION ALL SELECT 'participations', (SELECT count(*) FROM w_participations WHERE
        (SELECT count(*) FROM w_participations WHERE player_id <> '#03E3KB4X5')"""
 
 SAMPLE_POPULATION_SQL = WAREHOUSE_CTES + "SELECT battle_id, battle_time FROM w_battles"
+
+
+def _withdrawn(table: str, keys: str, rest: str, rows: str) -> str:
+    """The changes of one table between a load of all files and one without the file."""
+    kept = WAREHOUSE_CTES.replace("FROM battle_batches", "FROM battle_batches WHERE batch_file IS DISTINCT FROM 'battles_raw_part1.parquet'")
+    return f"""
+SELECT '{table}' AS table_name, count(a.own) AS rows_before, count(*) FILTER (b.own IS NULL) AS rows_removed,
+       count(*) FILTER (a.own IS NULL) AS rows_added,
+       count(*) FILTER (a.own AND b.own AND a.rest IS DISTINCT FROM b.rest) AS rows_changed, count(b.own) AS rows_left
+FROM ({WAREHOUSE_CTES} SELECT {keys}, true AS own, {{{rest}}} AS rest FROM {rows}) a
+FULL JOIN ({kept} SELECT {keys}, true AS own, {{{rest}}} AS rest FROM {rows}) b USING ({keys})"""
+
+
+WITHDRAW_BATCH_SQL = " UNION ALL ".join([
+    _withdrawn("players", "player_id", "'nick': nick", "w_players"),
+    _withdrawn("battles", "battle_id", "'t': battle_time, 'a': arena, 'm': game_mode", "w_battles"),
+    _withdrawn("decks", "deck_hash", "'id': deck_id", "w_decks"),
+    _withdrawn("cards", "card_id", "'n': name, 'r': rarity", "w_cards"),
+    _withdrawn("deck_cards", "deck_id, card_id", "'none': 0", "w_deck_cards"),
+    _withdrawn("participations", "player_id, battle_id",
+               "'d': deck_id, 'b': trophies_before, 'a': trophies_after, 'w': is_winner", "w_participations"),
+    _withdrawn("rejects", "ingest_seq", "'f': batch_file, 'b': battle_id, 'r': reason",
+               "(SELECT DISTINCT ingest_seq, batch_file, battle_id, reason FROM checked WHERE reason IS NOT NULL)"),
+])

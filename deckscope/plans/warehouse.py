@@ -58,11 +58,10 @@ def write_sides(sides: DataFrame, path: str, mode: str = "overwrite", days: str
     writer.parquet(path)
 
 
-def stage_sides(spark: SparkSession, raw: DataFrame, staging: str, checked: DataFrame | None = None) -> DataFrame:
+def stage_sides(spark: SparkSession, raw: DataFrame, staging: str) -> DataFrame:
     """Validate, keep the earliest arrival per battle id, unpivot, and write the
     sides to ``staging`` partitioned by day; returns them read back (lineage cut)."""
-    checked = checked_battles(raw) if checked is None else checked
-    sides = battle_sides(loaded_battles(valid_battles(checked)))
+    sides = battle_sides(loaded_battles(valid_battles(checked_battles(raw))))
     write_sides(sides, staging, days="static")
     return spark.read.schema(SCHEMAS["participations"]).parquet(staging)
 
@@ -82,9 +81,16 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str, replace: bo
         return read_warehouse(spark, target)
     # The quarantine and the load each stream the raw batches once.  Caching the
     # validated rows instead would hold wide nested batches in executor memory.
-    write_table(battle_rejects(checked_battles(raw)), target, "rejects")
+    checked = checked_battles(raw)
+    return write_warehouse(spark, battle_sides(loaded_battles(valid_battles(checked))), battle_rejects(checked), target)
+
+
+def write_warehouse(spark: SparkSession, sides: DataFrame, rejects: DataFrame, target: str) -> Warehouse:
+    """Write a whole warehouse from its battle sides and its rejects, the sides last."""
+    write_table(rejects, target, "rejects")
     staging = f"{target.rstrip('/')}/_sides/{uuid.uuid4().hex}"
-    sides = stage_sides(spark, raw, staging)
+    write_sides(sides, staging, days="static")
+    sides = spark.read.schema(SCHEMAS["participations"]).parquet(staging)
     write_tables(derived_tables(sides), target)
     if files.exists(spark, sides_path(target)):
         write_sides(sides, sides_path(target), days="static")
