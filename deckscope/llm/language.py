@@ -69,11 +69,11 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
 
 
 def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """Struct of ``lang`` (``und`` for null, for text without a letter and for text that no
-    dictionary shortens and no sample has a word of), ``score`` (0 to 1: half for a tie,
+    """Struct of ``lang`` (``und`` for null and for text without a letter), ``score`` (0 to 1: half for a tie,
     nearer to 1 the more bytes the language saves) and ``rejected`` (no letter, or too
     narrow a margin though a dictionary shortens the text).  Ties go to the first
-    language by name.  Without dictionaries every text is ``und``, and those with letters
+    language by name.  A text that no dictionary shortens has the language whose sample
+    uses its words most or, if none has them, its letters.  Without dictionaries every text is ``und``, and those with letters
     are not rejected."""
     names = sorted(dictionaries)
 
@@ -81,12 +81,15 @@ def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coders = [_coder(dictionaries[name]) for name in names]
         uses = [Counter(dictionaries[name].split()) for name in names]
+        letters = [Counter(dictionaries[name]) for name in names]
         # What a piece takes besides its own bytes when it is stored as it is.
         frame = len(coders[0].compress(b"a")) - 1 if coders else 0
 
         def by_words(data: bytes) -> str:
             known = [sum(math.log1p(own[word]) for word in data.split()) for own in uses]
-            return names[known.index(max(known))] if any(known) else UNKNOWN
+            if not any(known):
+                known = [sum(math.log((own[x] + 1) / (own.total() + 256)) for x in data) for own in letters]
+            return names[known.index(max(known))]
 
         def one(text: str | None) -> tuple[str, float, bool]:
             data = _letters(text or "")

@@ -29,7 +29,7 @@ def test_texts_too_short_to_compress_are_kept(spark):
     docs = spark.createDataFrame([(1, "The dog."), (2, "Das Haus"), (3, "xyz"), (4, "7")], "doc_id long, text string")
     found = docs.select("doc_id", language.language_of(F.col("text"), dictionaries).alias("x")).collect()
     assert {r.doc_id: (r.x.lang, r.x.rejected) for r in found} == {
-        1: ("en", False), 2: ("de", False), 3: ("und", False), 4: ("und", True)}
+        1: ("en", False), 2: ("de", False), 3: ("en", False), 4: ("und", True)}
 
 
 def test_documents_without_any_label_are_kept(spark):
