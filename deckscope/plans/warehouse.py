@@ -48,10 +48,11 @@ def sides_path(target: str) -> str:
 
 
 def write_sides(sides: DataFrame, path: str, mode: str = "overwrite", days: str = "dynamic") -> None:
-    """Write sides in the stored participations layout, one folder per day.  An
+    """Write sides in the stored participations layout: one folder per day, sorted by
+    player, so that a report on one player skips the pages of all others.  An
     overwrite replaces the days written (``dynamic``) or the whole table (``static``)."""
     cols = [f.name for f in SCHEMAS["participations"].fields]
-    out = sides.select(*cols).hint("rebalance", "battle_date")
+    out = sides.select(*cols).hint("rebalance", "battle_date").sortWithinPartitions("battle_date", "player_id")
     writer = out.write.mode(mode).partitionBy("battle_date")
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", days)

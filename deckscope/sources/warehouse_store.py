@@ -110,7 +110,7 @@ def read_warehouse(spark: SparkSession, target: str) -> Warehouse:
 
 _COMPLETE = "_COMPLETE"
 # Bumped whenever the stored layout changes, so older builds are not reused.
-_LAYOUT = "v4"
+_LAYOUT = "v5"
 _lock = threading.Lock()
 _known: dict[str, str] = {}
 
