@@ -16,7 +16,14 @@ from deckscope.plans.warehouse import raw_path, scratch_folder, table_counts
 from deckscope.sources.raw_batches import RAW_BATTLE
 from deckscope.sources.warehouse_store import TABLES, read_warehouse
 from deckscope.streaming import aggregates as A
-from deckscope.streaming.dedup import ID_COLUMNS, distinct_logged_battles, distinct_raw_battles
+from deckscope.streaming.dedup import (
+    RECENT,
+    append_unseen,
+    emitted_ids,
+    logged_raw_battles,
+    raw_battle_ids,
+    without_recent,
+)
 from deckscope.streaming.sources import parquet_stream, use_rocksdb_state
 
 
@@ -35,24 +42,28 @@ def _run(writer, available_now: bool):
     return query
 
 
-def dedup_battles_to(spark: SparkSession, raw_stream: DataFrame, sink: str, checkpoint: str,
-                     available_now: bool = True):
-    """Append each distinct raw battle id once to Parquet files at ``sink``."""
-    use_rocksdb_state(spark)
-    writer = (distinct_raw_battles(raw_stream).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+def _emit_once(battles: DataFrame, sink: str, checkpoint: str, available_now: bool, memory: str, max_rows: int = 0):
+    use_rocksdb_state(battles.sparkSession)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(batch, sink, max_rows)
+
+    writer = without_recent(battles, memory).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def dedup_battles_to(spark: SparkSession, raw_stream: DataFrame, sink: str, checkpoint: str,
+                     available_now: bool = True, memory: str = RECENT):
+    """Append each distinct raw battle id once to Parquet files at ``sink``, by day.
+    ``memory`` is how long the stream's state keeps an id; it changes no result."""
+    return _emit_once(raw_battle_ids(raw_stream), sink, checkpoint, available_now, memory)
+
+
 def ingest_battle_logs_to(spark: SparkSession, page_stream: DataFrame, sink: str, checkpoint: str,
-                          available_now: bool = True, max_rows: int = RAW_FILE_ROWS):
+                          available_now: bool = True, max_rows: int = RAW_FILE_ROWS, memory: str = RECENT):
     """Append each distinct battle of the landed battle logs once, as raw batch
-    files of at most ``max_rows`` rows."""
-    use_rocksdb_state(spark)
-    writer = (distinct_logged_battles(page_stream).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink)
-              .option("maxRecordsPerFile", int(max_rows)))
-    return _run(writer, available_now)
+    files of at most ``max_rows`` rows, by day."""
+    return _emit_once(logged_raw_battles(page_stream), sink, checkpoint, available_now, memory, max_rows)
 
 
 def load_warehouse_stream(spark: SparkSession, raw_stream: DataFrame, target: str, checkpoint: str,
@@ -101,14 +112,14 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_battles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "streams/dedup")
     dedup_battles_to(spark, _raw_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select(*ID_COLUMNS)
+    return emitted_ids(spark, f"{root}/out")
 
 
 def stream_ingest_battle_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "streams/ingest")
     pages = parquet_stream(spark, f"{data_dir.rstrip('/')}/{API_TABLE}", max_files_per_trigger=1)
     ingest_battle_logs_to(spark, pages, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select(*ID_COLUMNS)
+    return emitted_ids(spark, f"{root}/out")
 
 
 def stream_load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from deckscope.plans.warehouse import scratch_folder, warehouse_for
+from deckscope.sources.raw_batches import RAW_BATTLE
 from deckscope.sources.warehouse_store import TABLES, read_warehouse
 from deckscope.streaming import aggregates as A
 from deckscope.streaming import jobs as J
 from deckscope.streaming import streaming_sql as Q
-from deckscope.streaming.dedup import ID_COLUMNS
+from deckscope.streaming.dedup import ID_COLUMNS, append_unseen, emitted_ids
 from deckscope.streaming.sources import parquet_stream
 from tests.compare import duck, same_rows
 from tests.conftest import data_dir
@@ -71,6 +72,37 @@ def test_dedup_survives_restart(spark, odd_split):
     same_rows(out, cols, rows)
 
 
+def test_forgotten_ids_are_found_in_the_sink(spark, odd_split):
+    """The state lets go of every id after its micro-batch, yet each copy that comes later is dropped."""
+    src, paths = odd_split
+    landing = tempfile.mkdtemp(prefix="landing-twice-")
+    root = scratch_folder(spark, "test-stream-late")
+    for turn in range(2):
+        for i, path in enumerate(paths):
+            os.link(path, os.path.join(landing, f"{turn}-{i}.parquet"))
+        query = J.dedup_battles_to(spark, parquet_stream(spark, landing, RAW_BATTLE, 2), f"{root}/out", f"{root}/ck",
+                                   memory="0 seconds")
+    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    out = emitted_ids(spark, f"{root}/out")
+    assert held < out.count() / 2
+    cols, rows = duck(data_dir("odd"), Q.STREAM_DEDUP_BATTLES_SQL)
+    same_rows(out, cols, rows)
+
+
+def test_replayed_batch_adds_only_what_is_missing(spark):
+    sink = scratch_folder(spark, "test-stream-replay") + "/out"
+    # Made-up ids; the last two have times that can't be read.
+    ids = [(f"{t}_A_B", t, "A", "B") for t in
+           ("20260401T120000.000Z", "20260401T130000.000Z", "2026-05-01T00:00:00Z", "soon", "later")]
+    battles = spark.createDataFrame(ids, ", ".join(f"{name} string" for name in ID_COLUMNS))
+    assert emitted_ids(spark, sink).count() == 0
+    append_unseen(battles.limit(0), sink)
+    append_unseen(battles.where("battle_time_text in ('20260401T130000.000Z', 'soon')"), sink)
+    append_unseen(battles, sink)
+    append_unseen(battles, sink)
+    assert sorted(map(tuple, emitted_ids(spark, sink).collect())) == sorted(ids)
+
+
 def test_warehouse_stream_equals_batch_load(spark, odd_split):
     root = _run_twice(spark, odd_split, lambda s, st, r: J.load_warehouse_stream(s, st, f"{r}/wh", f"{r}/ck"))
     streamed = read_warehouse(spark, f"{root}/wh")
