@@ -126,26 +126,29 @@ def combo_losses(
     return counts.agg(F.coalesce(F.sum("losses"), F.lit(0)).cast("long").alias("losses"))
 
 
-def card_usage_vs_winrate(wh: Warehouse, period: Period | None = APRIL_2026, min_uses: int = 10) -> DataFrame:
+def card_balance(wh: Warehouse, period: Period | None = APRIL_2026, min_uses: int = 10) -> DataFrame:
     """Per card with at least ``min_uses`` uses: usage share of all participations,
     win rate and a balance label on the rounded values."""
     per_deck = deck_outcomes(period_facts(wh, period))
     # The usage denominator: a scalar subquery over the same per-deck counts.
     total = per_deck.agg(F.sum("games").cast("long").alias("all_games")).scalar()
     cards = card_outcomes(per_deck, wh.deck_cards).where(F.col("uses") >= int(min_uses))
-    usage_u = rounded_units("uses", total)
-    win_u = rounded_units("wins", "uses")
-    out = (
-        cards.join(wh.cards.select("card_id", "name", "rarity"), "card_id")
-        .select("name", "rarity", "uses", usage_u.alias("usage_u"), win_u.alias("win_u"))
-        .select(
-            "name", "rarity", "uses",
-            units_to_double("usage_u").alias("usage_pct"),
-            units_to_double("win_u").alias("win_pct"),
-            balance_status(F.col("usage_u"), F.col("win_u")).alias("balance_status"),
-        )
+    rates = cards.select("card_id", "uses", rounded_units("uses", total).alias("usage_u"), rounded_units("wins", "uses").alias("win_u"))
+    return rates.select(
+        "card_id", "uses",
+        units_to_double("usage_u").alias("usage_pct"),
+        units_to_double("win_u").alias("win_pct"),
+        balance_status(F.col("usage_u"), F.col("win_u")).alias("balance_status"),
+    )
+
+
+def card_usage_vs_winrate(wh: Warehouse, period: Period | None = APRIL_2026, min_uses: int = 10) -> DataFrame:
+    """:func:`card_balance` with the cards' names, most used first."""
+    return (
+        card_balance(wh, period, min_uses).join(wh.cards.select("card_id", "name", "rarity"), "card_id")
+        .select("name", "rarity", "uses", "usage_pct", "win_pct", "balance_status")
+        .orderBy(F.col("usage_pct").desc(), F.col("win_pct").desc(), F.col("name").asc())
     )
-    return out.orderBy(F.col("usage_pct").desc(), F.col("win_pct").desc(), F.col("name").asc())
 
 
 def _rounded_mean(total: str, count: str) -> F.Column:

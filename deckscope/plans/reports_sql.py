@@ -93,7 +93,7 @@ SELECT c.name AS card, c.rarity, a.arena,
 FROM a, (SELECT * FROM w_cards WHERE card_id = 41000003) c
 ORDER BY avg_trophies DESC NULLS FIRST, a.arena"""
 
-_PAIRS = WAREHOUSE_CTES + FACTS + f"""
+CARD_PAIR_CTES = FACTS + f"""
 , pairs AS (SELECT a.deck_id, a.card_id AS c1, b.card_id AS c2
             FROM w_deck_cards a JOIN w_deck_cards b ON a.deck_id = b.deck_id AND a.card_id < b.card_id)
 , ps AS (SELECT c1, c2, count(DISTINCT f.battle_id) AS games, sum(CASE WHEN f.is_winner THEN 1 ELSE 0 END) AS wins
@@ -107,12 +107,12 @@ _PAIRS = WAREHOUSE_CTES + FACTS + f"""
                 WHEN tb < -1000 THEN 'ANTI_SINERGIA' ELSE 'NEUTRO' END AS relation FROM rel2)
 """
 
-CARD_PAIR_RELATIONS_SQL = _PAIRS + """
+CARD_PAIR_RELATIONS_SQL = WAREHOUSE_CTES + CARD_PAIR_CTES + """
 SELECT c1 AS card1_id, c2 AS card2_id, games, CAST(wins AS BIGINT) AS wins, CAST(uc AS DOUBLE) / 100 AS combo_pct,
        CAST(u1 AS DOUBLE) / 100 AS card1_pct, CAST(u2 AS DOUBLE) / 100 AS card2_pct, bonus AS synergy_bonus, relation
 FROM rel3"""
 
-CARD_SYNERGY_SQL = _PAIRS + """
+CARD_SYNERGY_SQL = WAREHOUSE_CTES + CARD_PAIR_CTES + """
 SELECT a.name AS card1, b.name AS card2, games, CAST(uc AS DOUBLE) / 100 AS combo_pct,
        CAST(u1 AS DOUBLE) / 100 AS card1_pct, CAST(u2 AS DOUBLE) / 100 AS card2_pct, bonus AS synergy_bonus, relation
 FROM rel3 JOIN w_cards a ON a.card_id = c1 JOIN w_cards b ON b.card_id = c2
