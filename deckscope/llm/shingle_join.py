@@ -58,7 +58,7 @@ def _common_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield counted()
 
 
-def _bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A bitmap for each set, of a power of two of bits that is no less than its size."""
     sizes = np.diff(bounds)
     width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
@@ -118,7 +118,7 @@ def _sketches(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.R
                 totals = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(k)))]) for k in (1, 2)]
                 identity = [pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)) for total in totals]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), *identity, _bitmaps(hashes, bounds), keys],
+                    [part.column("doc_id"), pa.array(sizes), *identity, bitmaps(hashes, bounds), keys],
                     ["doc_id", "n", "set_a", "set_b", "bits", "keys"])
 
     return sketch
@@ -130,7 +130,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, bounds = shingle_sets(split_words(part.column("text")))
             sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(bounds)), _bitmaps(hashes, bounds), sets], ["doc_id", "n", "bits", "shingles"])
+                [part.column("doc_id"), pa.array(np.diff(bounds)), bitmaps(hashes, bounds), sets], ["doc_id", "n", "bits", "shingles"])
 
 
 def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +195,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _TILE = ("group", "band", "part", "other")
 
 
-def _links(members: DataFrame, facts: DataFrame) -> DataFrame:
+def links_in_groups(members: DataFrame, facts: DataFrame) -> DataFrame:
     """Links (a, b) that join all alike sets of each group.
 
     ``members`` has group, first (the smallest doc_id of the group) and doc_id; ``facts`` has n and
@@ -261,10 +261,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
     met = met.groupBy("first", "size", "who").agg(F.min("group").alias("group")).select("group", "first")
     groups = staged(keyed.join(met, "group").select("group", "first", "doc_id"))
     facts = sketches.select("doc_id", "n", "bits").where("n > 0")
-    candidates = staged(components(_links(groups, facts)))
+    candidates = staged(components(links_in_groups(groups, facts)))
     sets = staged(docs.join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
         _full_sets, "doc_id long, n long, bits binary, shingles binary"))
-    links = _links(candidates.select(F.col("component").alias("group"), F.col("component").alias("first"),
+    links = links_in_groups(candidates.select(F.col("component").alias("group"), F.col("component").alias("first"),
                                      F.col("node").alias("doc_id")), sets)
     joined = components(links).select(F.col("node").alias("first_id"), "component")
     labels = classes.join(joined, "first_id", "left").select(

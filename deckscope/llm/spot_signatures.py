@@ -5,7 +5,9 @@ full of common words while menus and other boilerplate have few, so the set of
 signatures stands for the text proper.  Some content words, picked by their hashes,
 start signatures too, so tables and texts in other languages have several as well.
 Sets of very different length can't be alike, which settles most comparisons before any
-signature is looked at.
+signature is looked at.  ``group_by_signatures`` joins all documents that way: sets meet
+where they share a rare signature, and only those of the same or the next length band
+are compared.
 """
 
 from __future__ import annotations
@@ -16,9 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deckscope.llm.components import components
+from deckscope.llm.shingle_join import LEAST_SIMILARITY, bitmaps, links_in_groups
+from deckscope.llm.staging import staged
 from deckscope.llm.words import mix, slices, split_words, window_hashes
 
 # Common words of English, German, French and Spanish.
@@ -155,6 +160,49 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     return with_follower(docs, _compare, _EDITED)
 
 
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            sets = [own.astype(np.uint64) for own in signature_sets(part.column("text"))]
+            hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
+            bounds = np.cumsum([0, *map(len, sets)])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(bounds)), bitmaps(mix(hashes), bounds),
+                 pa.array([own.tobytes() for own in sets], pa.binary()),
+                 pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(hashes.view(np.int64)))],
+                ["doc_id", "n", "bits", "shingles", "signatures"])
+
+
+def group_by_signatures(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_signatures`` and ``class_id`` for every document.
+
+    Documents are linked if their signature sets share at least ``LEAST_SIMILARITY`` per
+    cent of their union, without exception; class_id is the smallest doc_id reachable over
+    links.  Null texts and texts without words have no signatures and stay alone.  Needs a
+    unique doc_id; columns other than doc_id and text are ignored.
+    """
+    sets = staged(docs.select("doc_id", "text").mapInArrow(
+        _full_sets, "doc_id long, n long, bits binary, shingles binary, signatures array<long>"))
+    members = sets.where("n > 0").select("doc_id", "n", F.sha2("shingles", 256).alias("content"))
+    classes = members.groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    firsts = staged(sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
+    # Alike sets have one of their rarest signatures in common: the others are too few to make them alike.
+    held = firsts.select("doc_id", "n", F.explode("signatures").alias("group"))
+    uses = held.groupBy("group").agg(F.count("*").alias("uses")).where("uses > 1")
+    rarest = F.col("n") - F.ceil(F.col("n") * LEAST_SIMILARITY / 100) + 1
+    # Signatures of one document only lead to no other, but they count among its rarest.
+    alone = F.col("n") - F.count("*").over(Window.partitionBy("doc_id"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("uses", "group"))
+    keyed = held.join(uses, "group").withColumn("place", place + alone).where(F.col("place") <= rarest)
+    met = keyed.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    groups = staged(keyed.select("group", "doc_id").join(met.select("group", "first"), "group"))
+    links = links_in_groups(groups, firsts.select("doc_id", "n", "bits", "shingles"))
+    joined = components(links).select(F.col("node").alias("first_id"), "component")
+    labels = classes.join(joined, "first_id", "left").select("content", F.coalesce("component", "first_id").alias("class_id"))
+    found = members.join(labels, "content").select("doc_id", F.col("n").alias("n_signatures"), "class_id")
+    return found.union(sets.where("n = 0").select("doc_id", "n", "doc_id"))
+
+
 def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts."""
     return edit_resistance(spark.read.parquet(f"{sf_dir}/documents.parquet"))
