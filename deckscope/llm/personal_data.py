@@ -165,6 +165,11 @@ def reliable_patterns(mentions: DataFrame) -> DataFrame:
     return scores.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern", "kind")
 
 
+def _count(spans: str, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def _joined(spans: Column) -> Column:
     """Spans as kind:start:end, by start and then kind."""
     names = F.array(*map(F.lit, KINDS))
@@ -196,8 +201,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     )
     more = F.coalesce("added", F.array().cast(_FOUND))
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [_count("base", kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return scanned.drop("mentions").join(added, "doc_id", "left").select(
         "doc_id", *counts, "base_sha256", _joined(F.concat("base", more)).alias("spans"),
         F.size(more).cast("long").alias("n_by_context"))

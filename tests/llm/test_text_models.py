@@ -108,6 +108,15 @@ def test_contexts_add_identifiers_and_masking_removes_them(spark):
     assert masked[50] == masked[52] == "my phone <phone> again" and masked[51] is None
 
 
+def test_identifiers_are_counted_by_kind(spark):
+    # The identifiers are made up for the test.
+    docs = spark.createDataFrame([
+        (1, "a@b.co c@d.eu 1.2.3.4 +49 170 1234567"), (2, "at 1.2.3.4 or 5.6.7.8"), (3, "a@b.co"),
+        (4, "card 4111 1111 1111 1111"), (5, None)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {1: (2, 1, 0, 1), 2: (0, 2, 0, 0), 3: (1, 0, 0, 0), 4: (0, 0, 1, 0), 5: (0, 0, 0, 0)}
+
+
 @pytest.mark.parametrize("text, value, before", [
     ("my phone 212 555 0199, again", "212 555 0199", "phone _"),
     ("my phone (212) 555-0199 24 hours", "(212) 555-0199", "phone _"),
