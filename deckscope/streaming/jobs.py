@@ -24,7 +24,11 @@ from deckscope.streaming.dedup import (
     raw_battle_ids,
     without_recent,
 )
-from deckscope.streaming.sources import parquet_stream, use_rocksdb_state
+from deckscope.streaming.sources import adaptive_batches, parquet_stream, use_rocksdb_state
+
+# Landed bytes in one micro-batch.  Each has fixed costs and looks at what is stored, so a
+# backlog of many small files is taken in few large steps.
+STEP_BYTES = 4 << 30
 
 
 def run_key(checkpoint: str) -> str:
@@ -46,7 +50,8 @@ def _emit_once(battles: DataFrame, sink: str, checkpoint: str, available_now: bo
     use_rocksdb_state(battles.sparkSession)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(batch, sink, max_rows)
+        with adaptive_batches(batch.sparkSession):
+            append_unseen(batch, sink, max_rows)
 
     writer = without_recent(battles, memory).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -72,7 +77,8 @@ def load_warehouse_stream(spark: SparkSession, raw_stream: DataFrame, target: st
     micro-batch merges to the same tables."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_raw_batch(batch.sparkSession, batch, target, batch_key=f"{run_key(checkpoint)}-{batch_id}")
+        with adaptive_batches(batch.sparkSession):
+            merge_raw_batch(batch.sparkSession, batch, target, batch_key=f"{run_key(checkpoint)}-{batch_id}")
 
     writer = raw_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -86,7 +92,10 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
     state = f"{root}/state"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        with adaptive_batches(batch.sparkSession):
+            merge(batch.sparkSession, batch, batch_id)
+
+    def merge(s: SparkSession, batch: DataFrame, batch_id: int) -> None:
         key = f"{run_key(checkpoint)}-{batch_id}"
         result = merge_raw_batch(s, batch, state, tables=False, batch_key=key)
         delta = A.signed(result.added, result.removed)
@@ -106,7 +115,7 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, raw_path(data_dir), RAW_BATTLE, max_files_per_trigger=1)
+    return parquet_stream(spark, raw_path(data_dir), RAW_BATTLE, max_bytes_per_trigger=STEP_BYTES)
 
 
 def stream_dedup_battles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +126,7 @@ def stream_dedup_battles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_battle_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "streams/ingest")
-    pages = parquet_stream(spark, f"{data_dir.rstrip('/')}/{API_TABLE}", max_files_per_trigger=1)
+    pages = parquet_stream(spark, f"{data_dir.rstrip('/')}/{API_TABLE}", max_bytes_per_trigger=STEP_BYTES)
     ingest_battle_logs_to(spark, pages, f"{root}/out", f"{root}/checkpoint")
     return emitted_ids(spark, f"{root}/out")
 

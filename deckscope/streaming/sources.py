@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,18 +21,38 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+    # A commit then stores what changed, not a snapshot of each partition's state.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+@contextmanager
+def adaptive_batches(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution for the batch queries within a micro-batch.  A stream's session
+    has it off, so that each of their shuffles would run in, and write, as many parts as
+    the session allows, however few the rows."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType | None = None, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files landing in a folder.  A single file is streamed
-    through its folder with a name filter.  Files are taken oldest first."""
+    through its folder with a name filter.  Files are taken oldest first, as many in
+    one micro-batch as either limit allows (give one of them, or none)."""
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if files.is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)

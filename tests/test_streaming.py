@@ -89,6 +89,20 @@ def test_forgotten_ids_are_found_in_the_sink(spark, odd_split):
     same_rows(out, cols, rows)
 
 
+def test_a_backlog_of_small_files_takes_one_step(spark, odd_split):
+    src, paths = odd_split
+    data = tempfile.mkdtemp(prefix="backlog-")
+    _land(paths, len(paths), os.path.join(data, "battle_batches.parquet"))
+    root = scratch_folder(spark, "test-stream-backlog")
+    steps = []
+    J._raw_stream(spark, data).writeStream.foreachBatch(lambda batch, i: steps.append(batch.count())).trigger(
+        availableNow=True).option("checkpointLocation", f"{root}/count").start().awaitTermination()
+    assert len(steps) == 1
+    J.dedup_battles_to(spark, J._raw_stream(spark, data), f"{root}/out", f"{root}/ck")
+    days = spark.read.parquet(f"{root}/out").select("battle_date", "_metadata.file_path").distinct().groupBy("battle_date").count()
+    assert {r["count"] for r in days.collect()} == {1}
+
+
 def test_replayed_batch_adds_only_what_is_missing(spark):
     sink = scratch_folder(spark, "test-stream-replay") + "/out"
     # Made-up ids; the last two have times that can't be read.
