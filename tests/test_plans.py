@@ -2,10 +2,11 @@
 Python code per row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from deckscope.plans import meta, players, reports, warehouse
 from deckscope.plans.warehouse import raw_path, warehouse_for
-from deckscope.operators.normalize import battle_sides, loaded_battles
+from deckscope.operators.normalize import DAY_PARTS, battle_sides, loaded_battles
 from deckscope.operators.validate import checked_battles, valid_battles
 from deckscope.sources.raw_batches import read_raw_batches
 from tests.conftest import data_dir
@@ -50,3 +51,20 @@ def test_no_python_in_plans(spark, job):
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     wh = warehouse_for(spark, data_dir("sf0.01"))
     assert "WindowGroupLimit" in _plan(meta.top_cards_per_arena(wh))
+
+
+def test_loaded_battles_of_a_day_lie_in_few_tasks(spark):
+    """So that they can be stored by day without another shuffle."""
+    raw = read_raw_batches(spark, raw_path(data_dir("sf0.001")))
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        sides = battle_sides(loaded_battles(valid_battles(checked_battles(raw))))
+        found = sides.select("battle_date", F.spark_partition_id().alias("task")).groupBy("battle_date").agg(
+            F.count_distinct("task").alias("tasks"), F.count("*").alias("n")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(r.n for r in found) > 2 * DAY_PARTS and max(r.tasks for r in found) <= DAY_PARTS
