@@ -3,6 +3,7 @@ appended without rewriting other days.  Rows are made up for the test."""
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +158,20 @@ def test_a_crash_after_half_of_any_table_write_loses_nothing(spark, monkeypatch,
     merged, whole = read_warehouse(spark, target), read_warehouse(spark, once)
     for name in ("players", "battles", "decks", "cards", "deck_cards", "participations"):
         assert sorted(merged.public(name).collect(), key=repr) == sorted(whole.public(name).collect(), key=repr), name
+
+
+def test_battles_are_moved_once_on_their_way_into_the_warehouse(spark):
+    """Only the staged copy of a later batch lies beside the stored sides, and it holds no battle known before."""
+    target = scratch_folder(spark, "test-merge-copies")
+
+    def copies():
+        paths = [p for p in _files(target.replace("file:", "")) if "cards" in pq.read_schema(p).names]
+        return sum(pq.ParquetFile(p).metadata.num_rows for p in paths)
+
+    first = battle(1, "20260105T100000.000Z", side("#A", "a", 1, [1, 2]), side("#B", "b", 0, [3, 4]))
+    second = battle(2, "20260105T110000.000Z", side("#A", "a", 1, [1, 2]), side("#B", "b", 0, [3, 4]))
+    merge_raw_batch(spark, spark.createDataFrame([first], RAW_BATTLE), target)
+    assert copies() == 2
+    merge_raw_batch(spark, spark.createDataFrame([first, second], RAW_BATTLE), target)
+    assert read_warehouse(spark, target).participations.count() == 4
+    assert copies() == 4 + 2
