@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deckscope.operators.validate import checked_battles
 from deckscope.plans.collection import API_TABLE, RAW_FILE_ROWS
-from deckscope.plans.merge import Steps, merge_raw_batch
+from deckscope.plans.merge import Steps, merge_checked_batch
 from deckscope.plans.warehouse import raw_path, scratch_folder, table_counts
 from deckscope.sources.raw_batches import RAW_BATTLE
 from deckscope.sources.warehouse_store import TABLES, read_warehouse
@@ -78,9 +79,10 @@ def load_warehouse_stream(spark: SparkSession, raw_stream: DataFrame, target: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with adaptive_batches(batch.sparkSession):
-            merge_raw_batch(batch.sparkSession, batch, target, batch_key=f"{run_key(checkpoint)}-{batch_id}")
+            merge_checked_batch(batch.sparkSession, batch, target, batch_key=f"{run_key(checkpoint)}-{batch_id}")
 
-    writer = raw_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    # Checked within the stream, whose scan then reads only the fields that loading needs.
+    writer = checked_battles(raw_stream).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -97,7 +99,7 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
 
     def merge(s: SparkSession, batch: DataFrame, batch_id: int) -> None:
         key = f"{run_key(checkpoint)}-{batch_id}"
-        result = merge_raw_batch(s, batch, state, tables=False, batch_key=key)
+        result = merge_checked_batch(s, batch, state, tables=False, batch_key=key)
         delta = A.signed(result.added, result.removed)
         steps = Steps(s, f"{root}/_updates/{key}")
         if "card_stats" in which:
@@ -107,7 +109,8 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
         if "hourly" in which:
             A.update_hourly_battles(s, delta, root, steps)
 
-    writer = raw_stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    # Checked within the stream, whose scan then reads only the fields that loading needs.
+    writer = checked_battles(raw_stream).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
