@@ -23,6 +23,16 @@ def signed(added: DataFrame, removed: DataFrame) -> DataFrame:
     return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
 
 
+def without_decks(checked: DataFrame) -> DataFrame:
+    """Checked battles without names and cards, most of a battle's bytes, for aggregates that
+    only count players or battles."""
+    for side in ("team", "opponent"):
+        fields = checked.schema[side].dataType
+        for name in ("name", "cards"):
+            checked = checked.withColumn(side, F.col(side).withField(name, F.lit(None).cast(fields[name].dataType)))
+    return checked.withColumns({name: F.lit(None).cast("string") for name in ("arena", "game_mode")})
+
+
 def _replace_small(steps, name: str, build, path: str) -> None:
     """Compute the new table once (staged), then publish it; a replay after a
     crash publishes the staged result again instead of adding the change twice."""

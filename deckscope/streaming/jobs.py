@@ -110,7 +110,10 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
             A.update_hourly_battles(s, delta, root, steps)
 
     # Checked within the stream, whose scan then reads only the fields that loading needs.
-    writer = checked_battles(raw_stream).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    checked = checked_battles(raw_stream)
+    if "card_stats" not in which:
+        checked = A.without_decks(checked)
+    writer = checked.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

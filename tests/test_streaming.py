@@ -138,6 +138,18 @@ def test_stream_aggregates_equal_batch(spark, odd_split):
         same_rows(read(spark, root), cols, rows)
 
 
+@pytest.mark.parametrize("which,read,sql", [
+    ("daily_players", A.read_daily_players, Q.STREAM_DAILY_ACTIVE_PLAYERS_SQL),
+])
+def test_counting_streams_keep_no_decks(spark, odd_split, which, read, sql):
+    root = _run_twice(spark, odd_split, lambda s, st, r: J.maintain_aggregates(s, st, r, f"{r}/ck", which=(which,)))
+    kept = read_warehouse(spark, f"{root}/state").participations
+    assert kept.count() > 0
+    assert kept.where("cards is not null or card_ids is not null or player_name is not null").count() == 0
+    cols, rows = duck(data_dir("odd"), sql)
+    same_rows(read(spark, root), cols, rows)
+
+
 @pytest.mark.parametrize(
     "name,job,sql,tables",
     [
