@@ -140,6 +140,7 @@ def test_stream_aggregates_equal_batch(spark, odd_split):
 
 @pytest.mark.parametrize("which,read,sql", [
     ("daily_players", A.read_daily_players, Q.STREAM_DAILY_ACTIVE_PLAYERS_SQL),
+    ("hourly", A.read_hourly_battles, Q.STREAM_HOURLY_BATTLES_SQL),
 ])
 def test_counting_streams_keep_no_decks(spark, odd_split, which, read, sql):
     root = _run_twice(spark, odd_split, lambda s, st, r: J.maintain_aggregates(s, st, r, f"{r}/ck", which=(which,)))
