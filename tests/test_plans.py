@@ -4,7 +4,7 @@ Python code per row."""
 import pytest
 from pyspark.sql import functions as F
 
-from deckscope.plans import meta, players, reports, warehouse
+from deckscope.plans import meta, players, raw_audit, reports, warehouse
 from deckscope.plans.warehouse import raw_path, warehouse_for
 from deckscope.operators.normalize import DAY_PARTS, battle_sides, loaded_battles
 from deckscope.operators.validate import checked_battles, valid_battles
@@ -37,6 +37,15 @@ def test_raw_scan_reads_only_needed_side_fields(spark):
         assert skipped not in read, skipped
 
 
+def test_exported_battles_are_sorted_once_as_text(spark):
+    plan = _plan(raw_audit.battles_to_json_job(spark, data_dir("sf0.01")))
+    steps = plan[:plan.index("\n\n")]
+    assert steps.count("Sort (") == 1 and "SortAggregate" not in steps
+    assert steps.index("Sort (") < steps.index("Exchange (")
+    shuffled = plan[plan.index(") Exchange\n"):].split("\n")[1]
+    assert "json" in shuffled and "team" not in shuffled
+
+
 @pytest.mark.parametrize("job", [
     reports.card_winrate_job, reports.top_decks_job, reports.card_usage_vs_winrate_job,
     reports.card_winrate_by_arena_job, reports.card_synergy_job, reports.deck_leaderboard_job,
