@@ -9,13 +9,20 @@ sides and subtracting the removed ones:
 * daily players: participations per (day, player), partitioned by day, and
   battles per day; a player is active on a day while the count is positive;
 * hourly battles: battles and draws per one-hour event-time window.
+
+A stream that only counts hours needs no loaded sides: :func:`update_hours` keeps the id,
+arrival and outcome of each battle instead.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckscope.operators.normalize import dealt_by_day
+from deckscope.operators.validate import valid_battles
 from deckscope.sources import files
 
 
@@ -50,6 +57,7 @@ CARD_STATS = "card_id int, uses long, wins long"
 DAY_PLAYERS = "player_id string, n long, day date"
 DAY_BATTLES = "day date, battles long"
 HOURLY = "window_start timestamp_ntz, battles long, draws long"
+OUTCOMES = "battle_id string, window_start timestamp_ntz, draw boolean, ingest_seq long, batch long, day date"
 
 
 def update_card_stats(spark: SparkSession, delta: DataFrame, root: str, steps) -> None:
@@ -123,6 +131,39 @@ def update_hourly_battles(spark: SparkSession, delta: DataFrame, root: str, step
     _replace_small(steps, "hourly", merged, path)
 
 
+def battle_outcomes(checked: DataFrame) -> DataFrame:
+    """battle_id, ingest_seq, battle_time and whether it was a draw, of battles that can be loaded."""
+    draw = F.col("team.crowns") == F.col("opponent.crowns")
+    return valid_battles(checked).select("battle_id", "ingest_seq", "battle_time", draw.alias("draw"))
+
+
+def _earliest_outcomes(outcomes: DataFrame, *keys: str) -> DataFrame:
+    return outcomes.groupBy(*keys, "battle_id", "window_start").agg(
+        F.min_by("draw", "ingest_seq").alias("draw"), F.min("ingest_seq").alias("ingest_seq"))
+
+
+def update_hours(outcomes: DataFrame, root: str, batch_id: int) -> None:
+    """Keep the outcomes of a micro-batch, by day, and count the hours of its days anew.
+
+    Nothing is added to earlier counts, so a replayed micro-batch changes nothing."""
+    spark, path = outcomes.sparkSession, f"{root}/outcomes"
+    arriving = outcomes.select(
+        "battle_id", "ingest_seq", "draw", F.window("battle_time", "1 hour").start.alias("window_start"),
+        F.to_date("battle_time").alias("_day"))
+    # The copies of a battle meet where its day is written: one shuffle does for both.
+    _earliest_outcomes(dealt_by_day(arriving), "_day", "_part").drop("_part").withColumnRenamed("_day", "day").write.mode(
+        "overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{path}/batch={batch_id}")
+    days = [folder.rsplit("day=", 1)[1] for folder in files.list_dirs(spark, f"{path}/batch={batch_id}") if "day=" in folder]
+    if not days:
+        return
+    kept = spark.read.schema(OUTCOMES).parquet(path).where(F.col("day").isin([datetime.date.fromisoformat(d) for d in days]))
+    if len(files.list_dirs(spark, path)) > 1:
+        kept = _earliest_outcomes(kept, "day")
+    kept.groupBy("day", "window_start").agg(
+        F.count(F.lit(1)).alias("battles"), F.count_if("draw").alias("draws"),
+    ).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/hourly")
+
+
 def read_card_stats(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, f"{root}/card_stats", CARD_STATS)
 
@@ -136,4 +177,4 @@ def read_daily_players(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_hourly_battles(spark: SparkSession, root: str) -> DataFrame:
-    return _read_or_empty(spark, f"{root}/hourly", HOURLY)
+    return _read_or_empty(spark, f"{root}/hourly", HOURLY).select("window_start", "battles", "draws")

@@ -117,6 +117,18 @@ def maintain_aggregates(spark: SparkSession, raw_stream: DataFrame, root: str, c
     return _run(writer, available_now)
 
 
+def count_hours(spark: SparkSession, raw_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Keep battles and draws per hour of battle time under ``root``, late battles included,
+    with no more of each battle than its outcome."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with adaptive_batches(batch.sparkSession):
+            A.update_hours(batch, root, batch_id)
+
+    outcomes = A.battle_outcomes(checked_battles(raw_stream))
+    return _run(outcomes.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), available_now)
+
+
 # ------------------------------------------------------------------- jobs
 
 
@@ -157,5 +169,5 @@ def stream_daily_active_players_job(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_hourly_battles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "streams/hourly")
-    maintain_aggregates(spark, _raw_stream(spark, data_dir), root, f"{root}/checkpoint", which=("hourly",))
+    count_hours(spark, _raw_stream(spark, data_dir), root, f"{root}/checkpoint")
     return A.read_hourly_battles(spark, root)

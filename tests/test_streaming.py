@@ -151,6 +151,15 @@ def test_counting_streams_keep_no_decks(spark, odd_split, which, read, sql):
     same_rows(read(spark, root), cols, rows)
 
 
+def test_hour_counts_keep_one_narrow_row_for_each_battle(spark, odd_split):
+    root = _run_twice(spark, odd_split, lambda s, st, r: J.count_hours(s, st, r, f"{r}/ck"))
+    cols, rows = duck(data_dir("odd"), Q.STREAM_HOURLY_BATTLES_SQL)
+    same_rows(A.read_hourly_battles(spark, root), cols, rows)
+    kept = spark.read.parquet(f"{root}/outcomes")
+    assert set(kept.columns) == {"battle_id", "ingest_seq", "draw", "window_start", "batch", "day"}
+    assert kept.groupBy("batch", "battle_id").count().where("count > 1").count() == 0
+
+
 @pytest.mark.parametrize(
     "name,job,sql,tables",
     [
